@@ -58,3 +58,19 @@ def side_by_side(*one_row: DataFrame) -> DataFrame:
     for df in one_row[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out.agg(*[F.first(c, ignorenulls=True).alias(c) for c in out.columns])
+
+
+def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to a small result.
+
+    ``rows`` must be bounded (a top-k result): the two meet in one window over
+    ``rows`` plus one, so no join is planned.
+    """
+    extra = [c for c in one_row.columns]
+    both = rows.withColumn("_scalar_row", F.lit(False)).unionByName(
+        one_row.withColumn("_scalar_row", F.lit(True)), allowMissingColumns=True
+    )
+    w = Window.partitionBy()
+    for c in extra:
+        both = both.withColumn(c, F.first(F.col(c), ignorenulls=True).over(w))
+    return both.where(~F.col("_scalar_row")).drop("_scalar_row")

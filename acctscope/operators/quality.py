@@ -451,3 +451,40 @@ def quality_report(accounts: DataFrame, as_of=None, include_dups: bool = True) -
     )
     report = c.select(t.cast("bigint").alias("total_records"), F.current_timestamp().alias("analyzed_at"), metrics.alias("quality_metrics"))
     return _one_row_join(report, issues)
+
+
+def duplicate_pairs(accounts: DataFrame, sample_size: int = 40) -> DataFrame:
+    """A sample of duplicate pairs from the most shared email and phone values.
+
+    For each key (email first), the ``sample_size`` values held by the most
+    rows (ties by value) each give their two lowest account ids. Values are
+    counted once (map-side combined), ranked with a per-key top-k, and only
+    the sampled values go back to the rows for their ids: count groups first,
+    fetch members afterwards. ``total_duplicates`` is the summary's duplicate
+    count, the same on every row.
+    """
+    from acctscope.operators.common import attach_scalars, top_per_key
+
+    email = F.lower(F.col("user_email"))
+    keyed = accounts.select(
+        "user_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("email").alias("key_name"), email.alias("key")),
+                F.struct(F.lit("phone").alias("key_name"), F.col("msisdn").alias("key")),
+            )
+        ).alias("k"),
+    ).select("user_id", "k.key_name", "k.key")
+    keyed = keyed.where(F.col("key").isNotNull() & (F.col("key") != ""))
+    counts = keyed.groupBy("key_name", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    top = top_per_key(counts, ["key_name"], [F.col("n").desc(), F.col("key").asc()], sample_size, "group_rank")
+    members = keyed.join(top.select("key_name", "key"), ["key_name", "key"], "left_semi")
+    two = top_per_key(members, ["key_name", "key"], [F.col("user_id")], 2, "pos").groupBy("key_name", "key").agg(
+        F.min("user_id").alias("id1"), F.max("user_id").alias("id2")
+    )
+    rows = top.join(two, ["key_name", "key"]).select(
+        "key_name", F.col("group_rank").cast("int"), "id1", "id2", F.lit(1.0).alias("similarity")
+    )
+    total = quality_summary(accounts).select(F.col("duplicates").alias("total_duplicates"))
+    out = attach_scalars(rows, total)
+    return out.select("key_name", "group_rank", "id1", "id2", "similarity", F.col("total_duplicates").cast("bigint"))
