@@ -74,3 +74,21 @@ def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     for c in extra:
         both = both.withColumn(c, F.first(F.col(c), ignorenulls=True).over(w))
     return both.where(~F.col("_scalar_row")).drop("_scalar_row")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared work folder and read it back.
+
+    Used where one result feeds several branches of a plan: the branches read
+    the written copy instead of recomputing it, and the plan (and its lineage)
+    starts again from there, so a lost executor never replays the steps before
+    it. The copy is columnar Parquet under ``spark.checkpoint.dir``.
+    """
+    import uuid
+
+    from acctscope.session import work_dir
+
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/intermediate/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
