@@ -36,7 +36,6 @@ HEADER = r"^COPY public\.([A-Za-z_][A-Za-z0-9_]*) \((.*)\) FROM stdin;\r?\z"
 TERMINATOR = "\\."
 BUCKET = 1 << 16
 
-_BAD_ESCAPE = r"(?<!\\)(?:\\\\)*\\\z"
 
 
 def _sections(lines: DataFrame) -> DataFrame:
@@ -80,18 +79,23 @@ def section_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# An escape preceded by an even run of backslashes (escaped backslashes).
+_EVEN = r"(?<!\\)((?:\\\\)*)"
+
+
 def decode_field(f: Column) -> Column:
-    """A COPY text field as its value: ``\\N`` is NULL, escapes are resolved."""
-    pieces = F.split(f, r"\\\\", -1)
-    decoded = F.transform(
-        pieces,
-        lambda p: F.regexp_replace(
-            F.regexp_replace(F.regexp_replace(F.regexp_replace(p, r"\\t", "\t"), r"\\n", "\n"), r"\\r", "\r"),
-            r"(?s)\\(.)",
-            "$1",
-        ),
-    )
-    return F.when(f == "\\N", F.lit(None).cast("string")).otherwise(F.array_join(decoded, "\\"))
+    """A COPY text field as its value: ``\\N`` is NULL, escapes are resolved.
+
+    Tab, newline and carriage-return escapes are replaced where an even run of
+    backslashes precedes them, then one left-to-right pass turns every
+    remaining backslash pair into its second character. All four passes are
+    plain regular-expression replacements, so they run in generated code.
+    """
+    out = F.regexp_replace(f, _EVEN + r"\\t", "$1\t")
+    out = F.regexp_replace(out, _EVEN + r"\\n", "$1\n")
+    out = F.regexp_replace(out, _EVEN + r"\\r", "$1\r")
+    out = F.regexp_replace(out, r"(?s)\\(.)", "$1")
+    return F.when(f == "\\N", F.lit(None).cast("string")).otherwise(out)
 
 
 _INT = r"^-?[0-9]+\z"
@@ -129,49 +133,55 @@ def convert(v: Column, dtype: T.DataType) -> Column:
     return v
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Every data line of the four tables' sections, decoded, with its verdict.
-
-    Columns: line_no, line, table_name, values (column name to decoded text),
-    reason (NULL when the line loads).
-    """
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of the four tables' sections, split into fields."""
     s = section_lines(lines).where(F.col("table_name").isin(*IMPORT_SCHEMAS))
     content = F.regexp_replace(F.col("line"), r"\r\z", "")
-    s = s.withColumn("fields", F.split(content, "\t", -1))
+    return s.withColumn("content", content).withColumn("fields", F.split(F.col("content"), "\t", -1))
+
+
+# A field that ends in a lone backslash: an odd run of backslashes before a
+# tab or the end of the line.
+_LONE_BACKSLASH = r"(?:^|[^\\])(?:\\\\)*\\(?:\t|\z)"
+
+
+def _parse_table(split: DataFrame, table: str) -> DataFrame:
+    """One table's data lines: typed columns and the verdict.
+
+    Each table is converted on its own lines only, and each column decodes
+    just its own field, found by the header's column position.
+    """
+    schema = IMPORT_SCHEMAS[table]
+    s = split.where(F.col("table_name") == table)
     field_count = F.size("fields") != F.size("columns")
-    bad_escape = F.exists("fields", lambda f: f.rlike(_BAD_ESCAPE))
-    s = s.withColumn(
-        "values",
-        F.when(~field_count & ~bad_escape, F.map_from_arrays(F.col("columns"), F.transform("fields", decode_field))),
-    )
-    checks = []
-    for table, schema in IMPORT_SCHEMAS.items():
-        ok = F.lit(True)
-        for f in schema.fields:
-            raw = F.col("values")[f.name]
-            ok = ok & (raw.isNull() | convert(raw, f.dataType).isNotNull())
-        checks.append((table, ok))
-    value_ok = F.lit(True)
-    for table, ok in reversed(checks):
-        value_ok = F.when(F.col("table_name") == table, ok).otherwise(value_ok)
-    reason = (
-        F.when(field_count, F.lit("field_count"))
-        .when(bad_escape, F.lit("bad_escape"))
-        .when(~value_ok, F.lit("bad_value"))
-    )
-    return s.select("line_no", "line", "table_name", "values", reason.alias("reason"))
+    bad_escape = F.col("content").rlike(_LONE_BACKSLASH)
+    loadable = ~field_count & ~bad_escape
+    raws = {}
+    for f in schema.fields:
+        pos = F.array_position(F.col("columns"), f.name)
+        raws[f.name] = F.when(loadable & (pos > 0), decode_field(F.element_at(F.col("fields"), pos.cast("int"))))
+    s = s.select("line_no", "line", "table_name", field_count.alias("_fc"), bad_escape.alias("_be"),
+                 *[raws[f.name].alias(f"_raw_{f.name}") for f in schema.fields])
+    s = s.select("*", *[convert(F.col(f"_raw_{f.name}"), f.dataType).cast(f.dataType).alias(f.name) for f in schema.fields])
+    ok = F.lit(True)
+    for f in schema.fields:
+        ok = ok & (F.col(f"_raw_{f.name}").isNull() | F.col(f.name).isNotNull())
+    reason = F.when(F.col("_fc"), F.lit("field_count")).when(F.col("_be"), F.lit("bad_escape")).when(~ok, F.lit("bad_value"))
+    return s.select("line_no", "line", "table_name", *[f.name for f in schema.fields], reason.alias("reason"))
 
 
 def import_table(lines: DataFrame, table: str) -> DataFrame:
     """The typed rows of one table's sections, each with its line number."""
     schema = IMPORT_SCHEMAS[table]
-    p = parsed_lines(lines).where((F.col("table_name") == table) & F.col("reason").isNull())
-    return p.select(
-        "line_no", *[convert(F.col("values")[f.name], f.dataType).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    p = _parse_table(_split_lines(lines), table).where(F.col("reason").isNull())
+    return p.select("line_no", *[f.name for f in schema.fields])
 
 
 def import_rejects(lines: DataFrame) -> DataFrame:
     """Every data line no import loads, with its table and reason."""
-    p = parsed_lines(lines).where(F.col("reason").isNotNull())
-    return p.select("line_no", "table_name", "reason", "line")
+    split = _split_lines(lines)
+    out = None
+    for table in IMPORT_SCHEMAS:
+        bad = _parse_table(split, table).where(F.col("reason").isNotNull()).select("line_no", "table_name", "reason", "line")
+        out = bad if out is None else out.unionByName(bad)
+    return out

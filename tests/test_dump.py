@@ -61,3 +61,11 @@ def test_every_data_line_loaded_once_or_rejected(spark, mid_location):
     both = loaded.unionByName(rejected)
     assert both.count() == data.count()
     assert both.distinct().count() == data.count()
+
+
+def test_escaped_backslash_before_letter(spark):
+    df = spark.createDataFrame(
+        [("a\\\\tb",), ("a\\tb",), ("\\\\\\n",), ("\\N",), ("\\\\N",), ("x\\yz",)], "f string"
+    )
+    got = [r[0] for r in df.select(dump.decode_field(F.col("f"))).collect()]
+    assert got == ["a\\tb", "a\tb", "\\\n", None, "\\N", "xyz"]
