@@ -119,3 +119,12 @@ def test_approx_counts_within_error(spark, mid_location):
     for r in got:
         n = exact[r.ip_address]
         assert r.approx_users == n if n < 100 else abs(r.approx_users - n) <= 0.05 * n
+
+
+def test_profile_batch_agrees_with_single_lookups(spark, small_location):
+    t = load_tables(spark, small_location)
+    ids = [r.user_id for r in t["accounts"].orderBy("user_id").limit(5).collect()] + [-1]
+    batch = {r.user_id: r for r in profiles.user_profiles(t, ids=spark.createDataFrame([(i,) for i in ids], "user_id long")).collect()}
+    assert set(batch) == set(ids[:5])
+    for i in ids[:5]:
+        assert profiles.user_profile(t, i).first() == batch[i]
