@@ -10,7 +10,7 @@ through it, so the components are those of the match graph, with edges linear
 in the number of accounts.
 
 Components come from min-label propagation over the account-hub edges: each
-round is two keyed aggregations, and every round is checkpointed to the shared
+round is two keyed aggregations, and every round is written to the shared
 work folder so a lost executor never replays the whole history.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from acctscope.functions.args import DEFAULT_THRESHOLD, clamp_threshold
 from acctscope.operators.duplicates import duplicate_pairs_ranked
-from acctscope.session import work_dir
+from acctscope.operators.common import materialize
 
 
 def _hub(prefix: str, *cols) -> F.Column:
@@ -104,10 +104,8 @@ def _group_links(prep: DataFrame, matched: DataFrame) -> list[DataFrame]:
 
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Smallest account id of each account's component over (user_id, hub) links."""
-    spark = edges.sparkSession
-    work_dir(spark)
-    links = edges.select("user_id", "hub").distinct().checkpoint()
-    labels = links.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
+    links = materialize(edges.select("user_id", "hub").distinct())
+    labels = materialize(links.select("user_id").distinct().withColumn("label", F.col("user_id")))
     for _ in range(max_rounds):
         hub_label = links.join(labels, "user_id").groupBy("hub").agg(F.min("label").alias("hl"))
         new = (
@@ -116,8 +114,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
             .agg(F.min("hl").alias("nl"))
             .join(labels, "user_id")
             .select("user_id", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label")).alias("changed"))
-            .checkpoint()
         )
+        new = materialize(new)
         changed = new.where("changed").limit(1).count()
         labels = new.select("user_id", "label")
         if changed == 0:
