@@ -3,8 +3,8 @@
 Texts are folded first: look-alike letters, accents, digits and symbols that
 stand for letters become one plain form. Lexicon entries are words and word
 beginnings whose weight is learned from labelled texts; exception phrases, in
-which an entry is harmless, cancel the matches that they cover. The total weight
-and the text's length give the score.
+which an entry is harmless, cancel the matches that they cover. The heaviest match
+and the total weight by the text's length give the score.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ class ToxicityModel:
 
     weights: dict[str, float] = field(default_factory=dict)
     exceptions: set[str] = field(default_factory=set)
-    curve: tuple[float, float, float] = (-6.0, 0.0, 0.0)
+    curve: tuple[float, ...] = (-6.0, 0.0, 0.0, 0.0)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in self.__dict__.items() if name != "automaton"}
@@ -96,14 +96,15 @@ class ToxicityModel:
                 best[hit[0]] = max(best.get(hit[0], hit), hit, key=lambda own: own[2])
         return list(best.values())
 
-    def measures(self, folded: str) -> tuple[float, float]:
-        """The matches' weight, and the same per hundred words, both on a log scale."""
-        weight = sum(hit[2] for hit in self.hits(folded))
-        return float(np.log1p(weight)), float(np.log1p(100 * weight / max(1, folded.count(" ") - 1)))
+    def measures(self, folded: str) -> tuple[float, float, float]:
+        """The heaviest match, the weight of all different ones, and that per hundred words, both on a log scale."""
+        different = {folded[start:end]: weight for start, end, weight in self.hits(folded)}
+        total = sum(different.values())
+        density = 100 * total / max(1, folded.count(" ") - 1)
+        return max(different.values(), default=0.0), float(np.log1p(total)), float(np.log1p(density))
 
     def score(self, text: str) -> float:
-        total, density = self.measures(fold(text))
-        return float(1 / (1 + np.exp(-(self.curve[0] + self.curve[1] * total + self.curve[2] * density))))
+        return float(1 / (1 + np.exp(-np.dot(self.curve, (1.0, *self.measures(fold(text)))))))
 
 
 def entries_of(folded: str) -> set[str]:
@@ -154,11 +155,15 @@ def train_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text",
         odds = F.ln((F.col("toxic") + 0.5) / (toxic + 1)) - F.ln((F.col("clean") + 0.5) / (clean + 1))
         # an entry must show in several texts: a word of one text and its near copies proves nothing
         known = _count(sample, entries_of).where(F.col("toxic") >= max(3, toxic // 100)).withColumn("odds", odds)
-        for row in known.where("odds > 1.5").orderBy(F.desc("toxic"), F.length("part"), "part").limit(most).collect():
+        covered = set()
+        for row in known.where("odds > 1.5").orderBy(F.desc("toxic"), F.desc(F.length("part")), "part").limit(most).collect():
             part = row["part"]
-            # a known beginning covers its longer forms, unless they say more
-            if row["odds"] > max([model.weights.get(part[:n], -1.0) for n in range(5, len(part))], default=-1.0) + 0.5:
+            starts = [part[:n] for n in range(5, len(part))]
+            # of forms that occur in as many toxic texts the longest stays; a known
+            # beginning covers its longer forms, unless they say more
+            if (part, row["toxic"]) not in covered and row["odds"] > max([model.weights.get(own, -1.0) for own in starts], default=-1.0) + 0.5:
                 model.weights[part] = row["odds"]
+                covered.update((own, row["toxic"]) for own in starts)
         entries = ToxicityModel(dict(model.weights))
         phrases = _count(sample, lambda folded: phrases_at(folded, entries))
         harmless = phrases.where((F.col("clean") >= 3) & (F.col("toxic") == 0)).orderBy(F.desc("clean"), "part").limit(most)
@@ -181,21 +186,21 @@ def phrases_at(folded: str, model: ToxicityModel) -> set[str]:
     return found
 
 
-def _fit(sample: DataFrame, model: ToxicityModel) -> tuple[float, float, float]:
-    """A logistic curve over the two measures, by Newton's method with a small penalty."""
+def _fit(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
+    """A logistic curve over the three measures, by Newton's method with a small penalty."""
 
     def run(batches):
         for batch in batches:
             rows = [model.measures(fold(text)) for text in texts_of(batch.column(0))]
-            columns = [pa.array([row[n] for row in rows], pa.float64()) for n in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], names=["total", "density", "toxic"])
+            columns = [pa.array([row[n] for row in rows], pa.float64()) for n in range(3)]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], names=["heaviest", "total", "density", "toxic"])
 
-    rows = np.array(sample.select("text", "toxic").mapInArrow(run, "total double, density double, toxic int").orderBy("total", "density", "toxic").collect(), float)
-    inputs, labels = np.column_stack([np.ones(len(rows)), rows[:, :2]]), rows[:, 2]
-    curve = np.zeros(3)
+    rows = np.array(sample.select("text", "toxic").mapInArrow(run, "heaviest double, total double, density double, toxic int").orderBy("heaviest", "total", "density", "toxic").collect(), float)
+    inputs, labels = np.column_stack([np.ones(len(rows)), rows[:, :3]]), rows[:, 3]
+    curve = np.zeros(4)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-inputs @ curve))
-        bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(3)
+        bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(4)
         curve -= np.linalg.solve(bend, inputs.T @ (chance - labels) + 0.1 * curve)
     return tuple(curve.tolist())
 
