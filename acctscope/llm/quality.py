@@ -110,11 +110,10 @@ def further_rules(text: Column, measure: Mapping[str, Column]) -> dict[str, Colu
 def cascade_order(docs: DataFrame, rules: Mapping[str, Column], text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """The rules' names, most rejections per second on a sample first.
 
-    The sample is the ``sample_rows`` texts whose hashes are smallest; it steers
-    the order alone. Each rule is timed by itself, less the time of a bare scan.
+    The sample holds about ``sample_rows`` random rows; it steers the order alone.
+    Each rule is timed by itself, less the time of a bare scan.
     """
-    drawn = docs.select(text).orderBy(F.xxhash64(text), F.length(text)).limit(sample_rows)
-    sample = materialize(drawn)
+    sample = materialize(docs.select(text).sample(min(1.0, sample_rows / max(1, docs.count())), seed=5))
 
     def timed(rule: Column) -> tuple[float, int]:
         began = time.monotonic()

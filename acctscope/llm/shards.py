@@ -21,14 +21,16 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1
 
 
-def splitters(records: DataFrame, ranges: int) -> np.ndarray:
+def splitters(records: DataFrame, ranges: int, total: int) -> np.ndarray:
     """Boundaries that cut the groups' order into ranges of about equal size.
 
     Draws at most SAMPLE records, each with a chance in proportion to its size:
-    the records whose exponential waiting times are shortest.
+    the records whose exponential waiting times are shortest. ``total``, the sum
+    of all sizes, tells how short those are, so few others are sorted.
     """
     chance = (F.pmod(F.xxhash64("id", F.lit(11)), F.lit(2**40)) + 1) / F.lit(2.0**40)
-    drawn = records.select("group", (-F.ln(chance) / F.col("size")).alias("wait"), "id").orderBy("wait", "id").limit(SAMPLE)
+    drawn = records.select("group", (-F.ln(chance) / F.col("size")).alias("wait"), "id")
+    drawn = drawn.where(F.col("wait") < 2 * SAMPLE / max(1, total)).orderBy("wait", "id").limit(SAMPLE)
     sample = np.sort(np.array([row["group"] for row in drawn.select("group").collect()], np.int64))
     return np.unique(sample[np.arange(1, ranges) * len(sample) // ranges]) if len(sample) else sample
 
@@ -48,8 +50,9 @@ def assign_shards(docs: DataFrame, shards: int = 16, key: str = "doc_id", text:
     records = materialize(
         docs.select(F.col(key).alias("id"), text_size(F.col(text)).alias("size"), F.crc32(whole.cast("binary")).alias("text_crc32"), F.xxhash64(whole).alias("group"))
     )
-    share = (records.agg(F.sum("size")).first()[0] or 0) / shards
-    bounds = splitters(records, shards * RANGES_PER_SHARD)
+    total = records.agg(F.sum("size")).first()[0] or 0
+    share = total / shards
+    bounds = splitters(records, shards * RANGES_PER_SHARD, total)
 
     @F.pandas_udf("int")
     def range_of(group: pd.Series) -> pd.Series:
