@@ -13,14 +13,16 @@ def rank_globally(df: DataFrame, order: list[Column], rank_name: str, limit: int
     (``TakeOrderedAndProject``), so only ``limit`` rows per task reach the final
     sort. Without one, rows are range-partitioned on the order, numbered within
     each partition, and shifted by the sizes of the partitions before them; a
-    window without partitioning would put every row in one task instead.
+    window without partitioning would put every row in one task instead. The
+    numbered rows are written once, since a second run of the same shuffle may
+    draw other range boundaries.
     ``order`` must be total (end in a unique key) for the numbering to be stable.
     """
     if limit is not None:
         top = df.orderBy(*order).limit(limit)
         return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     parts = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    numbered = parts.withColumn("_n", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    numbered = materialize(parts.withColumn("_n", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))))
     sizes = numbered.groupBy("_pid").agg(F.max("_n").alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
