@@ -55,3 +55,15 @@ def work_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="acctscope-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder that stays the same for every application.
+
+    Published tables and stream checkpoints live here, so the next application
+    finds them. Spark gives each application a subfolder of its own for its
+    checkpoints; this is the folder above it.
+    """
+    own = work_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (configured or own.rpartition("/")[0]).rstrip("/")
