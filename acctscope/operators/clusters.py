@@ -9,9 +9,8 @@ members. A hub joins its members exactly when at least one real match runs
 through it, so the components are those of the match graph, with edges linear
 in the number of accounts.
 
-Components come from min-label propagation over the account-hub edges: each
-round is two keyed aggregations, and every round is written to the shared
-work folder so a lost executor never replays the whole history.
+Each hub links its members to its smallest account, and the components of those
+links are the clusters.
 """
 
 from __future__ import annotations
@@ -20,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctscope.functions.args import DEFAULT_THRESHOLD, clamp_threshold
-from acctscope.operators.duplicates import duplicate_pairs_ranked
 from acctscope.operators.common import materialize
+from acctscope.operators.components import connected_components
+from acctscope.operators.duplicates import duplicate_pairs_ranked, prepare
 
 
 def _hub(prefix: str, *cols) -> F.Column:
@@ -38,7 +38,12 @@ def match_hub_edges(accounts: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFra
     targets = accounts.select(
         F.col("user_id").alias("tkey"), F.col("user_id").alias("target_id"), F.lit(theta).alias("threshold"), F.lit(10).alias("lim")
     ).where(F.col("tkey").isNotNull())
-    _, _, prep, g = duplicate_pairs_ranked(accounts, targets)
+    # between these thresholds names neither make nor break a match
+    by_blocks = 0.6 < theta <= 0.8 or 0.2 < theta <= 0.4
+    if by_blocks:
+        prep = materialize(prepare(accounts))
+    else:
+        _, _, prep, g = duplicate_pairs_ranked(accounts, targets)
     cand = prep.where("active")
     parts = []
     if theta <= 0.8:
@@ -66,7 +71,8 @@ def match_hub_edges(accounts: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFra
         .when(th <= 0.2, ~F.col("e") & ~F.col("p") & kept)
         .otherwise(F.lit(False))
     )
-    parts.extend(_group_links(prep, g.where(edge)))
+    if not by_blocks:
+        parts.extend(_group_links(prep, g.where(edge)))
     edges = parts[0]
     for p in parts[1:]:
         edges = edges.unionByName(p)
@@ -102,34 +108,16 @@ def _group_links(prep: DataFrame, matched: DataFrame) -> list[DataFrame]:
     return [t_side, c_side]
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Smallest account id of each account's component over (user_id, hub) links."""
-    links = materialize(edges.select("user_id", "hub").distinct())
-    labels = materialize(links.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    for _ in range(max_rounds):
-        hub_label = links.join(labels, "user_id").groupBy("hub").agg(F.min("label").alias("hl"))
-        new = (
-            links.join(hub_label, "hub")
-            .groupBy("user_id")
-            .agg(F.min("hl").alias("nl"))
-            .join(labels, "user_id")
-            .select("user_id", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label")).alias("changed"))
-        )
-        new = materialize(new)
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("user_id", "label")
-        if changed == 0:
-            break
-    return labels
-
-
 def duplicate_account_clusters(accounts: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFrame:
     """Every account on at least one duplicate match with its cluster.
 
     ``cluster_id`` is the smallest user id in the connected component and
     ``cluster_size`` the number of accounts in it.
     """
-    labels = connected_components(match_hub_edges(accounts, threshold))
+    links = materialize(match_hub_edges(accounts, threshold).select("user_id", "hub").distinct())
+    lowest = links.groupBy("hub").agg(F.min("user_id").alias("low"))
+    linked = connected_components(links.join(lowest, "hub"), "user_id", "low")
+    labels = linked.select(F.col("node").alias("user_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "user_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
