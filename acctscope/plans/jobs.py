@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from acctscope.operators import activity, clusters, duplicates, groups, names, profiles, quality, search
 from acctscope.plans import batch, snapshot
-from acctscope.session import work_dir
+from acctscope.session import shared_root
 from acctscope.sources import dump, requests
 from acctscope.sources.sinks import publish
 from acctscope.sources.tables import load_tables, read_table, record_counts, table_path
@@ -36,7 +36,7 @@ def today() -> dt.date:
 def output_root(spark: SparkSession, name: str, location: str) -> str:
     """Where a job keeps its versions for the tables at ``location``."""
     tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/acctscope/{name}/{tag}"
+    return f"{shared_root(spark)}/acctscope/{name}/{tag}"
 
 
 def _accounts(spark, location) -> DataFrame:
@@ -350,6 +350,19 @@ def possible_duplicates_all_job(spark, location):
     return duplicates.possible_duplicates_all(_accounts(spark, location))
 
 
+def possible_duplicates_all_canonical_job(spark, location):
+    return duplicates.possible_duplicates_all_canonical(_accounts(spark, location))
+
+
+def profile_history_job(spark, location):
+    t = _tables(spark, location)
+    return profiles.profile_history(t["accounts"], t["account_orders"], t["payments"])
+
+
+def request_outcomes_job(spark, location):
+    return batch.request_outcomes(_tables(spark, location), read_table(spark, location, "api_requests"))
+
+
 def duplicate_requests_batch_job(spark, location):
     return batch.duplicate_requests_batch(_accounts(spark, location), read_table(spark, location, "api_requests"))
 
