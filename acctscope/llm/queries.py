@@ -67,7 +67,7 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
     docs = _table(spark, location, "documents").select("doc_id", "text")
     held_out = languages.held_out_share("doc_id", 5) == 0
     labels = _table(spark, location, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.train_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.train_toxicity(docs, labels)
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -133,21 +133,18 @@ def _count(texts: DataFrame, parts_of) -> DataFrame:
     return counted.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def train_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", texts: int = 4000, most: int = 5000) -> ToxicityModel:
-    """Learn the lexicon, exceptions and curve from texts labelled 0 or 1.
+def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", texts: int = 4000, most: int = 5000) -> ToxicityModel:
+    """Learn the lexicon, exceptions and curve from texts that ``labels`` marks 0 or 1.
 
-    Uses at most ``texts`` different texts of each label, drawn by a hash of the
-    key, and keeps at most ``most`` entries. Rows with a null text or label take
-    no part. Without toxic texts every score is near 0.
+    Uses at most ``texts`` texts of each label, drawn by a hash of the key before
+    any text is read, equal ones once, and keeps at most ``most`` entries. Null
+    texts and labels take no part. Without toxic texts every score is near 0.
     """
-    spark = labelled.sparkSession
-    usable = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(
-        F.col(key).alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")
-    )
-    order = Window.partitionBy("toxic").orderBy("draw", "id")
-    once = usable.groupBy(F.xxhash64("text").alias("same"), "toxic").agg(F.min("id").alias("id"))
-    drawn = once.withColumn("draw", F.xxhash64("id")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts)
-    sample = usable.join(F.broadcast(drawn.select("id")), "id").persist()
+    marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic"))
+    order = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id")
+    drawn = marked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts).drop("n")
+    read = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
+    sample = read.join(F.broadcast(drawn), "id").dropDuplicates(["text", "toxic"]).persist()
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     model = ToxicityModel()
     if sizes.get(1):

@@ -194,7 +194,7 @@ def test_toxicity_of_held_out_texts(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labelled = docs.join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic"), "doc_id")
     held_out = languages.held_out_share("doc_id", 5) == 0
-    model = toxicity.train_toxicity(labelled.where(~held_out))
+    model = toxicity.train_toxicity(docs, labelled.drop("text").where(~held_out))
     rows = toxicity.score_toxicity(labelled.where(held_out), model).join(labelled, "doc_id").collect()
     toxic, clean = [row for row in rows if row["toxic"]], [row for row in rows if not row["toxic"]]
     # a few hundred toxic texts teach only part of each language's lexicon
@@ -214,5 +214,5 @@ def test_exceptions_cancel_what_they_cover():
 
 
 def test_toxicity_without_labels(docs):
-    model = toxicity.train_toxicity(docs.withColumn("toxic", F.lit(None).cast("int")))
+    model = toxicity.train_toxicity(docs, docs.select("doc_id", F.lit(None).cast("int").alias("toxic")))
     assert {row["predicted"] for row in toxicity.score_toxicity(docs, model).collect()} == {0}
