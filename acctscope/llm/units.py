@@ -20,7 +20,7 @@ import numpy as np
 # the characters with the Unicode property White_Space
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(f"[{WHITE}]*[^\\W_]+|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 
 
