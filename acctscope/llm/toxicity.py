@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctscope.llm.batches import in_pieces, texts_of
@@ -141,8 +141,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     texts and labels take no part. Without toxic texts every score is near 0.
     """
     marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic"))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id")
-    drawn = marked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts).drop("n")
+    # a sorted limit keeps only that many rows of each partition, where a window would sort all labels in two tasks
+    first = [marked.where(F.col("toxic") == mark).orderBy(F.xxhash64("id"), "id").limit(texts) for mark in (0, 1)]
+    drawn = first[0].unionByName(first[1])
     read = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
     sample = read.join(F.broadcast(drawn), "id").dropDuplicates(["text", "toxic"]).persist()
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
