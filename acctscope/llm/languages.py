@@ -13,13 +13,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from acctscope.llm.batches import in_pieces, texts_of
+from acctscope.operators.common import top_per_key
 
 UNKNOWN = "und"
+PARTITION_GROUPS = 64
 LETTER = re.compile(r"[^\W\d_]")
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -152,9 +154,11 @@ def train_languages(
     """
     length = ByteNetwork.length
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    drawn = Window.partitionBy("_lang").orderBy("_draw", "_key")
-    keys = usable.select(F.col(lang).alias("_lang"), F.xxhash64(key).alias("_draw"), F.col(key).alias("_key"))
-    chosen = keys.withColumn("_n", F.row_number().over(drawn)).where(F.col("_n") <= texts).select("_key", "_lang")
+    # every partition offers its first keys; groups of partitions are trimmed before each language meets in one task
+    part = (F.spark_partition_id() % PARTITION_GROUPS).alias("_part")
+    keys = usable.select(F.col(lang).alias("_lang"), F.xxhash64(key).alias("_draw"), F.col(key).alias("_key"), part)
+    order = [F.col("_draw"), F.col("_key")]
+    chosen = top_per_key(top_per_key(keys, ["_lang", "_part"], order, texts), ["_lang"], order, texts).select("_key", "_lang")
     span = length * windows
     # an excerpt from anywhere in the text: nothing but its place is drawn here
     place = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.greatest(F.length(text) - span, F.lit(0)).cast("bigint") + 1).cast("int")
