@@ -76,20 +76,26 @@ def _trigger(writer, trigger: str | None):
 # ---------------------------------------------------------------------------
 
 
+def _quality_row(accounts: DataFrame, as_of) -> DataFrame:
+    """The quality counters and the score as one row."""
+    counts = accounts.agg(*counter_columns(as_of))
+    score = F.when(F.col("total") == 0, F.lit(0.0)).otherwise(
+        F.floor((F.lit(1.0) - F.col("missing_any").cast("double") / F.col("total").cast("double")) * 10000.0 + 0.5) / 100.0
+    )
+    return counts.select(*[F.col(c).cast("bigint").alias(c) for c in counts.columns], score.alias("quality_score"))
+
+
 def quality_monitor_stream(
     spark: SparkSession, source: str, out_root: str, checkpoint: str, as_of=None, trigger: str | None = None
 ) -> StreamingQuery:
     """Keep the quality counters and score current over an accounts stream.
 
     One global aggregate of constant size is the whole state. After every
-    trigger the current row is published as a new version.
+    trigger the current row is published as a new version. An account's birth
+    date counts as future by the ``as_of`` of the run that read the account.
     """
     as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
-    counts = read_stream(spark, source, ACCOUNTS).agg(*counter_columns(as_of))
-    score = F.when(F.col("total") == 0, F.lit(0.0)).otherwise(
-        F.floor((F.lit(1.0) - F.col("missing_any").cast("double") / F.col("total").cast("double")) * 10000.0 + 0.5) / 100.0
-    )
-    row = counts.select(*[F.col(c).cast("bigint").alias(c) for c in counts.columns], score.alias("quality_score"))
+    row = _quality_row(read_stream(spark, source, ACCOUNTS), as_of)
 
     def publish(batch: DataFrame, epoch: int) -> None:
         batch.coalesce(1).write.mode("errorifexists").parquet(_delta_path(out_root, epoch))
@@ -99,7 +105,10 @@ def quality_monitor_stream(
 
 
 def current_quality(spark: SparkSession, out_root: str) -> DataFrame:
+    """The newest published counters; no row before the first are published."""
     deltas = read_deltas(spark, out_root)
+    if deltas is None:
+        return _quality_row(spark.createDataFrame([], ACCOUNTS), dt.datetime.now(dt.timezone.utc).date()).where("false")
     w = Window.orderBy(F.col("_epoch").desc())
     # one row per published epoch: a small table
     return deltas.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_epoch")
@@ -160,8 +169,10 @@ def _groups_stream(
     pairs = pairs_of(read_stream(spark, source, ACCOUNT_ACTIVITY))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("errorifexists").parquet(_delta_path(pairs_root, epoch))
-        touched = batch.select("shared_attribute").distinct()
+        written = _delta_path(pairs_root, epoch)
+        batch.write.mode("errorifexists").parquet(written)
+        # from the written copy: reading the batch again would compute it again
+        touched = spark.read.schema(batch.schema).parquet(written).select("shared_attribute").distinct()
         current = latest_per_key(read_deltas(spark, pairs_root), ["shared_attribute", "user_id"])
         mine = current.join(touched, "shared_attribute", "left_semi")
         groups = mine.groupBy("shared_attribute").agg(

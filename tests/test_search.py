@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from acctscope.operators import names, search
 from acctscope.sources.tables import ACCOUNTS, read_table
+from tests.brute_force import containing_names
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -67,7 +68,7 @@ def test_contains_join_equals_brute_force(spark, small_location):
         "term_id long, term string",
     )
     got = names.name_contains_join(terms, acc, cap=None).select("term_id", "user_id")
-    want = names.brute_force_contains(terms, acc)
+    want = containing_names(terms, acc)
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
     capped = names.name_contains_join(terms, acc, cap=3)
