@@ -193,7 +193,9 @@ def _fit(sample: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
             columns = [pa.array([row[n] for row in rows], pa.float64()) for n in range(3)]
             yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], names=["heaviest", "total", "density", "toxic"])
 
-    rows = np.array(sample.select("text", "toxic").mapInArrow(run, "heaviest double, total double, density double, toxic int").orderBy("heaviest", "total", "density", "toxic").collect(), float)
+    rows = np.array(sample.select("text", "toxic").mapInArrow(run, "heaviest double, total double, density double, toxic int").collect(), float)
+    # in a fixed order, so that every run sums to the same curve; the sample's size is bounded
+    rows = rows[np.lexsort(rows.T)]
     inputs, labels = np.column_stack([np.ones(len(rows)), rows[:, :3]]), rows[:, 3]
     curve = np.zeros(4)
     for _ in range(30):
