@@ -24,10 +24,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFra
 def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents in no known language: without letters, or with a score near a guess.
 
-    The network learns from the labelled documents of the stage's own input.
+    The network learns from the labelled documents of the stage's own input. If
+    those name no language, only documents without letters are dropped.
     """
-    named = languages.predict_languages(docs, languages.train_languages(docs), pred="_lang", score="_score")
-    return named.where((F.col("_lang") != languages.UNKNOWN) & (F.col("_score") >= LEAST_LANGUAGE_SCORE)).drop("_lang", "_score")
+    network = languages.train_languages(docs)
+    named = languages.predict_languages(docs, network, pred="_lang", score="_score")
+    # only a text without letters scores 0
+    kept = F.col("_score") > 0
+    if set(network.languages) != {languages.UNKNOWN}:
+        kept = (F.col("_lang") != languages.UNKNOWN) & (F.col("_score") >= LEAST_LANGUAGE_SCORE)
+    return named.where(kept).drop("_lang", "_score")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

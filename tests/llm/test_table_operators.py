@@ -196,3 +196,14 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
             assert docs.columns == columns
             assert 0.7 * before <= docs.count() <= before
     assert docs.where("length > 2048 or offset + length > 2048").count() == 0
+
+
+def test_unlabelled_documents_pass_the_language_stage(spark):
+    import corpus_pipeline
+
+    # texts made up for this test
+    texts = ["A walk along the river.", "Ein Weg am Fluss.", "日本語", "123 !?", "", None]
+    docs = spark.createDataFrame([(n, text, None) for n, text in enumerate(texts)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(row["doc_id"] for row in kept.collect()) == [0, 1, 2]
