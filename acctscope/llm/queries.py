@@ -44,8 +44,8 @@ def page_archive(spark: SparkSession, location: str) -> DataFrame:
     """Write all pages to WARC archives and report each record read back."""
     folder = _new_folder(spark, "archive")
     warc.write_warc(_table(spark, location, "pages"), folder, date="2024-01-01T00:00:00Z")
-    responses = warc.read_warc(spark, f"{folder}/archives").where("record_type = 'response'")
-    revisits = warc.read_warc(spark, f"{folder}/archives", payload=False).where("record_type = 'revisit'")
+    responses = warc.read_written(spark, folder).where("record_type = 'response'")
+    revisits = warc.read_written(spark, folder, payload=False).where("record_type = 'revisit'")
     page = warc.page_of("record_id").alias("page_id")
     full = responses.select(page, F.octet_length("payload").cast("bigint").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"), "record_type", F.lit(None).cast("bigint").alias("refers_to"))
     digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")

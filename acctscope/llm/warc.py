@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -104,10 +105,10 @@ class FilesPart(InputPartition):
 class WarcReader(DataSourceReader):
     """Plans files by size and tests header filters before any payload is unpacked."""
 
-    def __init__(self, schema: StructType, folder: str):
+    def __init__(self, schema: StructType, folder: str, manifest: str | None = None):
         self.names = schema.fieldNames()
         self.arrow = pa.schema([(f.name, {"bigint": pa.int64(), "binary": pa.binary()}.get(f.dataType.simpleString(), pa.string())) for f in schema])
-        self.folder = folder
+        self.folder, self.manifest = folder, manifest
         self.tests: list[tuple[str, frozenset | None]] = []
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
@@ -128,6 +129,12 @@ class WarcReader(DataSourceReader):
         store, root = fs.FileSystem.from_uri(self.folder)
         found = store.get_file_info(fs.FileSelector(root, recursive=True, allow_not_found=True))
         files = sorted((own.path, own.size) for own in found if own.is_file and own.path.endswith((".warc.gz", ".warc")))
+        if self.manifest:
+            store, listed = fs.FileSystem.from_uri(self.manifest)
+            named = {f"{root}/{name}" for name in pq.read_table(listed, columns=["file"], filesystem=store)["file"].to_pylist()}
+            files = [own for own in files if own[0] in named]
+            if len(files) < len(named):
+                raise ValueError(f"{len(named) - len(files)} archives that the manifest names are missing in {self.folder}")
         parts, held = [[]], 0
         for path, size in files:
             if parts[-1] and held + size > PLAN_BYTES:
@@ -156,7 +163,10 @@ class WarcReader(DataSourceReader):
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(folder)``; a schema without ``payload`` unpacks none."""
+    """``spark.read.format("warc").load(folder)``; a schema without ``payload`` unpacks none.
+
+    With the option ``manifest``, only the files that this Parquet table names are read.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -166,21 +176,29 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(schema, self.options["path"])
+        return WarcReader(schema, self.options["path"], self.options.get("manifest"))
 
 
-def read_warc(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, payload: bool = True, manifest: str | None = None) -> DataFrame:
     """The records of all archives below ``folder``, with or without their payloads.
 
+    With ``manifest``, only those of the archives that it names.
     Filters on header columns are tested before a payload is unpacked. For that
     the session's ``spark.sql.python.filterPushdown.enabled`` is switched on.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     source = spark.read.format("warc")
+    if manifest:
+        source = source.option("manifest", manifest)
     return (source if payload else source.schema(SCHEMA.removesuffix(", payload binary"))).load(folder)
 
 
+def read_written(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
+    """The records that ``write_warc`` wrote below ``folder``, without what failed or repeated tasks left there."""
+    return read_warc(spark, f"{folder}/archives", payload, f"{folder}/manifest")
+
+
 def find_revisits(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
     """Pages whose payload an earlier key has too: ``id``, ``refers_to``.
 
@@ -197,8 +215,9 @@ def write_warc(pages: DataFrame, folder: str, date: str, key: str = "page_id", u
 
     The page with the smallest key is the response, the others are revisits that
     refer to it. A null html is an empty payload; a null url leaves its header
-    out. Keys are unique. A repeated task writes under a new name, and only the
-    files that succeeded stay, listed in ``folder``/manifest.
+    out. Keys are unique. A repeated task writes under a new name, and
+    ``folder``/manifest names the files of the tasks that succeeded; the others
+    stay, and ``read_written`` passes over them.
     """
     files = f"{folder}/archives"
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from acctscope.llm import neighbours, ngram_join, shards, warc
+from acctscope.llm import neighbours, ngram_join, queries, shards, warc
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
 
@@ -153,6 +153,30 @@ def test_archives_of_other_tools_are_read(spark, tmp_path):
     assert [bytes(row["payload"]) for row in warc.read_warc(spark, str(tmp_path)).collect()] == [b"hello"] * 2
 
 
+def test_files_of_failed_tasks_are_not_read(spark, tmp_path, monkeypatch):
+    pages = [(n, f"http://a/{n}", f"<p>page {n}</p>" * 20) for n in range(5)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    write = warc.write_warc
+
+    def write_with_leftovers(table, folder, **named):
+        """Adds what a repeated and a lost task leave: a whole second file and a broken one."""
+        write(table, folder, **named)
+        files = f"{folder.removeprefix('file:')}/archives"
+        with open(os.path.join(files, sorted(os.listdir(files))[0]), "rb") as file:
+            data = file.read()
+        for name, own in (("again", data), ("broken", data[:-20])):
+            with open(f"{files}/{name}.warc.gz", "wb") as file:
+                file.write(own)
+
+    monkeypatch.setattr(warc, "write_warc", write_with_leftovers)
+    assert sorted(row["page_id"] for row in queries.page_archive(spark, str(tmp_path)).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_an_archive_without_pages_is_read(spark, tmp_path):
+    warc.write_warc(spark.createDataFrame([], "page_id bigint, url string, html string"), str(tmp_path / "out"), date="2024-01-01T00:00:00Z")
+    assert warc.read_written(spark, str(tmp_path / "out")).count() == 0
+
+
 def test_neighbours_match_an_exhaustive_search(spark):
     draw = np.random.default_rng(2)
     rows = [(n, [float(x) for x in np.float32(draw.normal(size=16))]) for n in range(1500)]
