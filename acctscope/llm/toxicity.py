@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctscope.llm.batches import in_pieces, texts_of
@@ -29,6 +29,9 @@ INVISIBLE = "­​‌‍⁠﻿"
 # digits and symbols that stand for letters; l and i count as one letter, as 1 stands for both
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "l": "i"}
 SIGNS = {"@": "a", "$": "s", "!": "i", "|": "i"}
+# an entry shows in so many toxic texts at least, and chance gives its counts less than once in a thousand times
+LEAST_TEXTS = 3
+LEAST_EVIDENCE = 10.83
 SIGN = re.compile(rb"(?<=[a-z0-9\x80-\xff])[@$!|](?=[a-z0-9\x80-\xff])|(?<![^ \n])[@$](?=[a-z])")
 
 
@@ -133,12 +136,22 @@ def _count(texts: DataFrame, parts_of) -> DataFrame:
     return counted.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def _evidence(toxic: int, clean: int) -> Column:
+    """The G-test of a part's counts: how far its toxic and clean texts are from the shares of all ``toxic`` and ``clean`` ones."""
+    inside, total = F.col("toxic") + F.col("clean"), toxic + clean
+    cells = [(F.col("toxic"), inside, toxic), (F.col("clean"), inside, clean), (toxic - F.col("toxic"), total - inside, toxic), (clean - F.col("clean"), total - inside, clean)]
+    # the logarithm of 0 is null: an empty cell adds nothing
+    return 2 * sum(F.coalesce(count * (F.ln(count) - F.ln(row * F.lit(size / total))), F.lit(0.0)) for count, row, size in cells)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", texts: int = 4000, most: int = 5000) -> ToxicityModel:
     """Learn the lexicon, exceptions and curve from texts that ``labels`` marks 0 or 1.
 
     Uses at most ``texts`` texts of each label, drawn by a hash of the key before
-    any text is read, equal ones once, and keeps at most ``most`` entries. Null
-    texts and labels take no part. Without toxic texts every score is near 0.
+    any text is read, equal ones once, and keeps at most ``most`` entries. An entry
+    needs a few toxic texts and a significant excess of them over clean ones, not
+    a share of all, so insults of a rare language are learned too. Null texts and
+    labels take no part. Without toxic texts every score is near 0.
     """
     marked = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("toxic"))
     # a sorted limit keeps only that many rows of each partition, where a window would sort all labels in two tasks
@@ -152,9 +165,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         toxic, clean = sizes[1], sizes.get(0, 0)
         odds = F.ln((F.col("toxic") + 0.5) / (toxic + 1)) - F.ln((F.col("clean") + 0.5) / (clean + 1))
         # an entry must show in several texts: a word of one text and its near copies proves nothing
-        known = _count(sample, entries_of).where(F.col("toxic") >= max(3, toxic // 100)).withColumn("odds", odds)
+        known = _count(sample, entries_of).where((F.col("toxic") >= LEAST_TEXTS) & (_evidence(toxic, clean) >= LEAST_EVIDENCE)).withColumn("odds", odds)
         covered = set()
-        for row in known.where("odds > 1.5").orderBy(F.desc("toxic"), F.desc(F.length("part")), "part").limit(most).collect():
+        for row in known.where("odds > 1.5").orderBy(F.desc("toxic"), F.desc(F.length("part")), "part").collect():
+            if len(model.weights) == most:
+                break
             part = row["part"]
             starts = [part[:n] for n in range(5, len(part))]
             # of forms that occur in as many toxic texts the longest stays; a known

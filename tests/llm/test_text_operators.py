@@ -216,3 +216,12 @@ def test_exceptions_cancel_what_they_cover():
 def test_toxicity_without_labels(docs):
     model = toxicity.train_toxicity(docs, docs.select("doc_id", F.lit(None).cast("int").alias("toxic")))
     assert {row["predicted"] for row in toxicity.score_toxicity(docs, model).collect()} == {0}
+
+
+def test_rare_insults_are_learned_from_many_labels(spark):
+    # texts and insults made up for this test: one of the insults shows in 10 of 1200 toxic texts
+    toxic = [(n, f"neighbour {n} is a {'snorgle' if n < 10 else 'blimfitz'}", 1) for n in range(1200)]
+    clean = [(n, f"neighbour {n} is a {'baker' if n % 2 else 'painter'}", 0) for n in range(1200, 2400)]
+    rows = spark.createDataFrame(toxic + clean, "doc_id bigint, text string, toxic int")
+    model = toxicity.train_toxicity(rows.drop("toxic"), rows.drop("text"))
+    assert model.score("my cousin is a baker") < 0.5 < model.score("my cousin is a snorgle")
