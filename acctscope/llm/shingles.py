@@ -55,7 +55,8 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
     total = len(hashes)
     runs = np.zeros(total, np.uint64)
     rising = []
-    for n in range(words):
+    # no text here has more words than all together
+    for n in range(min(words, total)):
         runs[: total - n] = mix(runs[: total - n] * STEP + hashes[n:])
         rising.append(runs.copy() if n < words - 1 else runs)
     out, start = [], 0

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acctscope.llm import neighbours, ngram_join, queries, shards, warc
+from acctscope.llm.shingles import shingle_sets
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
 
@@ -68,6 +69,13 @@ def test_similar_texts_of_an_empty_table(spark):
     assert ngram_join.ngram_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_a_partition_with_fewer_words_than_a_shingle(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string").coalesce(1)
+    assert [tuple(row) for row in ngram_join.ngram_groups(docs, words=5).collect()] == [(1, 1, 1)]
+    for text in ("a", "a b", "a b c", "a b c d"):
+        assert shingle_sets([text], 5)[0].tolist() == shingle_sets([text, "more words " * 5], 5)[0].tolist()
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(n, None if n % 50 == 0 else f"text {n} " * (n % 30 + 1)) for n in range(3000)]
     rows += [(10_000 + n, "the same text in many copies") for n in range(400)]
