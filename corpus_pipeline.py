@@ -37,10 +37,16 @@ def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataF
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    groups = ngram_join.ngram_groups(docs, words=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one document of each group that shares four fifths of its five-word shingles.
+
+    That is the one with the smallest ``doc_id``. Rows are told apart by a key of
+    their own, as several may have one ``doc_id``.
+    """
+    # written once, since a second read may number the rows otherwise
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = ngram_join.ngram_groups(rows, words=5, percent=80, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").drop("_row")
 
 
 def packed(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

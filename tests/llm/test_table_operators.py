@@ -239,3 +239,13 @@ def test_unlabelled_documents_pass_the_language_stage(spark):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(row["doc_id"] for row in kept.collect()) == [0, 1, 2]
+
+
+def test_near_duplicates_are_removed_by_row(spark):
+    import corpus_pipeline
+
+    first, other = (" ".join(f"{name}{n}" for n in range(30)) for name in ("first", "other"))
+    # 1 is there three times; 2 is a copy of 1 and also a text of its own
+    rows = [(2, first), (1, first), (1, first), (1, first), (2, other), (3, None)]
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(kept.collect()) == [(1, first), (2, other), (3, None)]
