@@ -20,24 +20,13 @@ import regex
 from pyspark.sql import DataFrame
 
 from acctscope.llm.batches import in_pieces, texts_of
-from acctscope.llm.units import UnitEncoder
+from acctscope.llm.units import UnitEncoder, byte_symbols
 
 # how byte-level BPE files of this kind split text into words
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_PAIR = np.int64(2**62)
 
 
-def byte_symbols() -> dict[str, int]:
-    """The printable character that stands for each byte in the vocabulary, to that byte.
-
-    Bytes that print in Latin-1 stand for themselves; the others take the
-    characters from 256 on, in order.
-    """
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in set(own)]
-    return {chr(byte): byte for byte in own} | {chr(256 + n): byte for n, byte in enumerate(others)}
-
-
 class MergeTable:
     """The vocabulary and ranked merges of a byte-level BPE file."""
 
