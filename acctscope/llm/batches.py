@@ -11,9 +11,9 @@ PIECE_BYTES = 4_000_000
 
 
 def in_pieces(
-    batches: Iterator[pa.RecordBatch], text: str, work: Callable[[pa.RecordBatch], pa.RecordBatch]
+    batches: Iterator[pa.RecordBatch], text: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], most: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Apply ``work`` to slices holding about ``PIECE_BYTES`` of the text column.
+    """Apply ``work`` to slices holding about ``most`` bytes of the text column.
 
     A batch is cut by bytes, not rows, so a run of very long texts needs no more
     memory than short ones. A single longer text is passed on whole.
@@ -23,7 +23,7 @@ def in_pieces(
         start, held = 0, 0
         for row, size in enumerate(pc.binary_length(column).to_pylist()):
             size = size or 0
-            if row > start and held + size > PIECE_BYTES:
+            if row > start and held + size > most:
                 yield work(batch.slice(start, row - start))
                 start, held = row, 0
             held += size

@@ -10,11 +10,26 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctscope.llm import bpe, languages, neighbours, ngram_join, packing, quality, shards, token_files, toxicity, warc
+from acctscope.llm import (
+    alignment,
+    bpe,
+    hard_negatives,
+    languages,
+    neighbours,
+    ngram_join,
+    packing,
+    quality,
+    shards,
+    token_files,
+    top_products,
+    toxicity,
+    warc,
+)
 from acctscope.session import work_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -91,3 +106,20 @@ def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
 def packed_documents(spark: SparkSession, location: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 2048."""
     return packing.pack_documents(_table(spark, location, "documents"), bpe.default_tokenizer(WORD_TOKENIZER), end_id=0, length=2048)
+
+
+def mined_negatives(spark: SparkSession, location: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, a seventh of the vectors taking the next label."""
+    vectors = _table(spark, location, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def highest_products(spark: SparkSession, location: str) -> DataFrame:
+    """The twenty highest inner products of every twentieth vector."""
+    return top_products.top_products(_table(spark, location, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual their common cuts are."""
+    return alignment.align_tokens(_table(spark, location, "documents"), bpe.default_tokenizer(BYTE_TOKENIZER), bpe.default_tokenizer(PIECE_MODEL))
