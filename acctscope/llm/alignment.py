@@ -3,7 +3,7 @@
 Both token rows tile the bytes of a text. Every token points to the token that
 reaches farthest to the right among those it overlaps; taking the successor's
 successor again and again brings all tokens of a group to its last one. Groups end
-where tokens of both tokenizers end. Merges of both stop at white space, so a text is
+where tokens of both tokenizers end. Merges of both stop at white space, and after letters, so a text is
 aligned by its words with the white space before them, each distinct one once.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,10 @@ REMEMBERED = 500_000
 SHIFT = 1 << 20
 SPACE = "▁"
 # a text starts with a space here, so white space is left alone only at its end
-UNITS = f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
+WORDS = f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
+# the same, but a run of Latin letters before a sign is a unit of its own
+LATIN = "[A-Za-zÀ-ÖØ-öø-ɏ]"
+PARTS = f"[{WHITE}]*{LATIN}+(?![^\\W_])|{WORDS}"
 
 
 def group_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +66,6 @@ class Aligner:
     def __init__(self, first: str, second: str):
         import sentencepiece
 
-        self.units_of = re.compile(UNITS).findall
         self.a = FileEncoder(first, special_as_text=True)
         self.b = sentencepiece.SentencePieceProcessor(model_file=second)
         symbols = byte_symbols()
@@ -71,12 +74,16 @@ class Aligner:
         for token, number in vocabulary.items():
             a_sizes[number] = len(token) if all(c in symbols for c in token) else len(token.encode())
         self.a_sizes = a_sizes
+        # shorter units recur more often, but no piece may reach from a letter into the sign after it
+        crossing = re.compile(f"{LATIN}(?:[^\\w{SPACE}]|_)")
+        across = any(crossing.search(self.b.id_to_piece(n)) for n in range(self.b.get_piece_size()) if not (self.b.is_byte(n) or self.b.is_control(n) or self.b.is_unknown(n)))
+        self.units_of = re.compile(WORDS if across else PARTS).findall
         self.b_spelled = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(n) else piece.replace(SPACE, " ").encode() for n, piece in ((n, self.b.id_to_piece(n)) for n in range(self.b.get_piece_size()))]
         self.b_sizes = np.array(list(map(len, self.b_spelled)), np.int64)
-        self.space = self.b.piece_to_id(SPACE)
+        self.space, self.line = self.b.piece_to_id(SPACE), self.b.encode("\n")
         # an id with what may follow it: another of its row, or the end of the row in its group
         self.a_text = [f"{n}{after}" for n in range(len(a_sizes)) for after in ",|"]
-        self.b_text = [f"{n}{after}" for n in range(len(self.b_sizes)) for after in ",;"]
+        self.both_texts = self.a_text + [f"{n}{after}" for n in range(len(self.b_sizes)) for after in ",;"]
         self.forget()
 
     def forget(self) -> None:
@@ -88,37 +95,45 @@ class Aligner:
 
     def _pieces(self, units: list[str]) -> list[list[int]]:
         """B's ids of each unit; the library itself puts a space before a text."""
-        spaced = [unit[1:] if unit[0] == " " else unit for unit in units]
-        out = []
-        for unit, given, ids in zip(units, spaced, self.b.encode(spaced, num_threads=1), strict=True):
-            # a lone space gives nothing; other white space stands apart from the space put before it
-            out.append([self.space] if not given else ids if unit[0] == " " else ids[1:] if ids[:1] == [self.space] else [])
-        return out
+        found = self.b.encode([unit[1:] if unit[0] == " " else "\n" + unit for unit in units], num_threads=1)
+        for n, unit in enumerate(units):
+            if unit == " ":
+                found[n] = [self.space]
+            elif unit[0] != " ":
+                # a line break stands apart from the space put before it and from what follows
+                found[n] = found[n][len(self.line) :] if found[n][: len(self.line)] == self.line else []
+        return found
 
     def learn(self, units: list[str]) -> None:
         """Align units that are not known yet."""
-        a_rows = [np.asarray(ids, np.int64) for ids in self.a.ids_of(units)]
-        b_rows = self._pieces(units)
-        same = np.array([b"".join(map(self.b_spelled.__getitem__, row)) == unit.encode() for unit, row in zip(units, b_rows, strict=True)], bool)
-        a_counts = np.where(same, [len(row) for row in a_rows], 0)
-        b_counts = np.where(same, [len(row) for row in b_rows], 0)
-        a_ids = np.concatenate([np.zeros(0, np.int64), *[row for row, own in zip(a_rows, same, strict=True) if own]])
-        b_ids = np.concatenate([np.zeros(0, np.int64), *[row for row, own in zip(b_rows, same, strict=True) if own]]).astype(np.int64)
-        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        a_rows, b_rows = self.a.ids_of(units), self._pieces(units)
+        spelled = list(map(str.encode, units))
+        sizes = np.fromiter(map(len, spelled), np.int64, len(units))
+        a_counts, b_counts = (np.fromiter(map(len, rows), np.int64, len(units)) for rows in (a_rows, b_rows))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(rows), np.int64, int(counts.sum())) for rows, counts in ((a_rows, a_counts), (b_rows, b_counts)))
+        b_unit = np.repeat(np.arange(len(units)), b_counts)
+        same = np.bincount(b_unit, self.b_sizes[b_ids], len(units)) == sizes
+        if not same.all() or b"".join(map(self.b_spelled.__getitem__, b_ids.tolist())) != b"".join(spelled):
+            # some unit is not what B's pieces spell: find out which, and leave its tokens out
+            same = np.array([b"".join(map(self.b_spelled.__getitem__, row)) == own for row, own in zip(b_rows, spelled, strict=True)], bool)
+            a_ids, b_ids = a_ids[np.repeat(same, a_counts)], b_ids[np.repeat(same, b_counts)]
+            a_counts, b_counts = np.where(same, a_counts, 0), np.where(same, b_counts, 0)
+            b_unit = np.repeat(np.arange(len(units)), b_counts)
+        a_sizes = self.a_sizes[a_ids]
+        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(self.b_sizes[b_ids])
         a_group, b_group = group_ends(a_ends, b_ends)
         # every A token meets the B tokens from the first that ends after its start to the last that starts before its end
-        low = np.searchsorted(b_ends, a_ends - self.a_sizes[a_ids], "right")
+        low = np.searchsorted(b_ends, a_ends - a_sizes, "right")
         met = np.searchsorted(b_ends, a_ends, "left") - low + 1
         links = np.repeat(a_ids, met) * SHIFT + b_ids[_ragged(low, met)]
-        a_unit, b_unit = np.repeat(np.arange(len(units)), a_counts), np.repeat(np.arange(len(units)), b_counts)
-        last = np.unique(b_group)
+        a_unit = np.repeat(np.arange(len(units)), a_counts)
         tally = lambda owner, weights=None: np.bincount(owner, weights, len(units)).astype(np.int64)
-        counts = np.stack([np.where(same, a_counts, -1), b_counts, tally(b_unit[last]), tally(a_unit, met)], 1)
+        counts = np.stack([np.where(same, a_counts, -1), b_counts, tally(b_unit[np.unique(b_group)]), tally(a_unit, met)], 1)
         # the ids in writing order: by group, A before B
-        a_last, b_last = np.append(a_group[1:] != a_group[:-1], True)[: len(a_ids)], np.append(b_group[1:] != b_group[:-1], True)[: len(b_ids)]
+        a_last, b_last = (np.append(group[1:] != group[:-1], True)[: len(group)] for group in (a_group, b_group))
         codes = np.concatenate([2 * a_ids + a_last, len(self.a_text) + 2 * b_ids + b_last])
-        order = np.lexsort((np.repeat([0, 1], [len(a_ids), len(b_ids)]), np.concatenate([a_group, b_group])))
-        written = [self.a_text[code] if code < len(self.a_text) else self.b_text[code - len(self.a_text)] for code in codes[order].tolist()]
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        written = list(map(self.both_texts.__getitem__, codes[order].tolist()))
         ends = np.cumsum(a_counts + b_counts).tolist()
         self.text += ["".join(written[start:end]) for start, end in zip([0, *ends], ends, strict=False)]
         self.known.update(zip(units, range(len(self.known), len(self.known) + len(units)), strict=True))
@@ -136,7 +151,7 @@ class Aligner:
         if new:
             self.learn(list(new))
         lengths = np.array(list(map(len, units)), np.int64)
-        return np.fromiter((self.known[unit] for own in units for unit in own), np.int64, int(lengths.sum())), lengths
+        return np.fromiter(map(self.known.__getitem__, chain.from_iterable(units)), np.int64, int(lengths.sum())), lengths
 
 
 @lru_cache(maxsize=2)

@@ -114,7 +114,7 @@ class FileEncoder(UnitEncoder):
             word = unit[1:] if unit[0] == " " else unit
             # one run of Latin letters is one word to the merges, without the steps before them
             if word.isalpha() and (word.isascii() or max(word) < "ɐ"):
-                spelled = unit if unit.isascii() and word is unit else "".join(map(SYMBOLS.__getitem__, unit.encode()))
+                spelled = unit.replace(" ", SYMBOLS[32]) if unit.isascii() else "".join(map(SYMBOLS.__getitem__, unit.encode()))
                 found[n] = [token.id for token in self.model.tokenize(spelled)]
             else:
                 others.append(n)
