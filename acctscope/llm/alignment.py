@@ -25,8 +25,7 @@ from acctscope.llm.batches import in_pieces, texts_of
 from acctscope.llm.units import WHITE, FileEncoder, byte_symbols
 from acctscope.operators.common import materialize
 
-PIECE_BYTES = 12_000_000
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 SHIFT = 1 << 20
 SPACE = "▁"
 # a text starts with a space here, so white space is left alone only at its end
@@ -211,7 +210,7 @@ def _aligned(docs: DataFrame, first: str, second: str, key: str, text: str) -> D
                 names=[key, "chunk", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "units", "sizes", "links", "pairs", "holders"],
             )
 
-        return in_pieces(batches, text, work, PIECE_BYTES)
+        return in_pieces(batches, text, work)
 
     kind = docs.schema[key].dataType.simpleString()
     counts = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"

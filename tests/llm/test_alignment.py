@@ -47,8 +47,7 @@ def walked(text):
     return len(spans[0]), len(spans[1]), groups, Counter((a[0], b[0]) for a in spans[0] for b in spans[1] if a[1] < b[2] and b[1] < a[2])
 
 
-def test_alignment_matches_a_plain_walk(spark, monkeypatch):
-    monkeypatch.setattr(alignment, "PIECE_BYTES", 300)
+def test_alignment_matches_a_plain_walk(spark):
     draw = random.Random(2)
     # texts made up for the test: blanks, controls, other scripts, spelled special tokens
     parts = [*"aAbtheing1٣ \n\t'S.,<|_-²éİ̱\xa0　\x85\x1c\x00", "<|endoftext|>", "</s>", "<0x0A>", "'ll", "   ", " the", "\U0001f600"]
