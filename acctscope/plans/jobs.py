@@ -19,7 +19,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctscope.operators import activity, clusters, duplicates, groups, names, profiles, quality, search
+from acctscope.operators import activity, clusters, customers, duplicates, groups, names, profiles, quality, search
+from acctscope.operators.name_index import name_index
 from acctscope.plans import batch, snapshot
 from acctscope.session import shared_root
 from acctscope.sources import dump, requests
@@ -47,6 +48,11 @@ def _tables(spark, location) -> dict[str, DataFrame]:
     return load_tables(spark, location)
 
 
+def _name_index(spark, location):
+    """The name index stored for the accounts at ``location``."""
+    return name_index(_accounts(spark, location), whole_table=True)
+
+
 def _first_request(spark, location, endpoint: str, kind: str | None = None, must_exist: bool = False):
     """The earliest valid logged request of an endpoint (and search kind)."""
     req = requests.valid_requests(read_table(spark, location, "api_requests"), endpoint)
@@ -276,19 +282,19 @@ def _name_terms(spark, location):
 
 def name_contains_join_job(spark, location):
     """Every logged name term against every account."""
-    return names.name_contains_join(_name_terms(spark, location), _accounts(spark, location), cap=1000)
+    return names.name_contains_join(_name_terms(spark, location), _accounts(spark, location), 1000, _name_index(spark, location))
 
 
 def name_match_scores_job(spark, location):
     terms = _name_terms(spark, location)
     accounts = _accounts(spark, location)
-    pairs = names.name_contains_join(terms, accounts, cap=1000)
+    pairs = names.name_contains_join(terms, accounts, 1000, _name_index(spark, location))
     return names.name_match_scores(pairs, terms, accounts)
 
 
 def search_requests_batch_job(spark, location):
     """Every logged search answered, written per request kind."""
-    out = batch.search_requests_batch(_accounts(spark, location), read_table(spark, location, "api_requests"))
+    out = batch.search_requests_batch(_accounts(spark, location), read_table(spark, location, "api_requests"), _name_index(spark, location))
     return publish(out, output_root(spark, "search_requests_batch", location), partition_by=["kind"]).select(
         *batch.SEARCH_BATCH_COLUMNS
     )
@@ -296,7 +302,7 @@ def search_requests_batch_job(spark, location):
 
 def sort_results_job(spark, location):
     """Each logged search's page re-sorted by name, ascending."""
-    rows = batch.search_requests_batch(_accounts(spark, location), read_table(spark, location, "api_requests"))
+    rows = batch.search_requests_batch(_accounts(spark, location), read_table(spark, location, "api_requests"), _name_index(spark, location))
     return search.sort_results(rows, "full_name", False)
 
 
@@ -316,6 +322,12 @@ def user_profiles_all_job(spark, location):
     return publish(out, output_root(spark, "user_profiles_all", location))
 
 
+def merged_customer_profiles_job(spark, location):
+    """One profile per likely person over all its accounts, written as the merged profile table."""
+    out = customers.merged_customer_profiles(_tables(spark, location))
+    return publish(out, output_root(spark, "merged_customer_profiles", location))
+
+
 def profile_requests_batch_job(spark, location):
     return batch.profile_requests_batch(_tables(spark, location), read_table(spark, location, "api_requests"))
 
@@ -412,8 +424,8 @@ def _stream_dirs(spark, name, location):
 def quality_monitor_stream_job(spark, location):
     """Run the counters stream over everything that has arrived; serve the row."""
     out, ck = _stream_dirs(spark, "quality_monitor_stream", location)
-    streams.quality_monitor_stream(spark, table_path(location, "accounts"), out, ck, today()).awaitTermination()
-    return streams.current_quality(spark, out)
+    streams.quality_monitor_stream(spark, table_path(location, "accounts"), out, ck).awaitTermination()
+    return streams.current_quality(spark, out, today())
 
 
 def activity_rollup_stream_job(spark, location):

@@ -7,10 +7,9 @@ is exactly ``\\.``; the lines between are data rows: tab-separated fields,
 a backslash before any other character is that character).
 
 Lines are matched to sections without ordering the whole file: section
-bounds come from the few header and terminator lines, are spread over
-fixed-size line-number buckets, and meet the data lines in an equi-join on the
-bucket. Every data line is then decoded and converted on its own, so the work
-is one scan and one join whatever the size of the export. A line that does
+bounds come from the few header and terminator lines, and every data line looks
+its number up among them where it is read. It is then decoded and converted on
+its own, so the work is two scans whatever the size of the export. A line that does
 not convert is not dropped silently: it goes to the rejects with its reason
 (``field_count``, then ``bad_escape``, then ``bad_value``).
 """
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from acctscope.operators.common import materialize
 from acctscope.sources.tables import ACCOUNT_ACTIVITY, ACCOUNT_ORDERS, ACCOUNTS, PAYMENTS
 
 # Columns each imported table keeps, with their types; the export may list
@@ -35,11 +35,13 @@ IMPORT_SCHEMAS: dict[str, T.StructType] = {
 HEADER = r"^COPY public\.([A-Za-z_][A-Za-z0-9_]*) \((.*)\) FROM stdin;\r?\z"
 TERMINATOR = "\\."
 BUCKET = 1 << 16
-
-
+MOST_SECTIONS = 64
 
 def _sections(lines: DataFrame) -> DataFrame:
-    """(table_name, columns, start, end) of every section; ``end`` is exclusive."""
+    """(table_name, columns, start, end) of every section; ``end`` is exclusive.
+
+    A section ends at its terminator, at the next header, or with the export.
+    """
     headers = lines.where(F.col("line").rlike(HEADER)).select(
         "line_no",
         F.lit("H").alias("kind"),
@@ -49,34 +51,33 @@ def _sections(lines: DataFrame) -> DataFrame:
     ends = lines.where(F.col("line") == TERMINATOR).select(
         "line_no", F.lit("T").alias("kind"), F.lit(None).cast("string").alias("table_name"), F.lit(None).cast("array<string>").alias("columns")
     )
-    last = lines.agg((F.max("line_no") + 1).alias("line_no")).select(
-        "line_no", F.lit("T").alias("kind"), F.lit(None).cast("string").alias("table_name"), F.lit(None).cast("array<string>").alias("columns")
-    )
-    markers = headers.unionByName(ends).unionByName(last).where(F.col("line_no").isNotNull())
+    markers = headers.unionByName(ends)
     # markers are two per section, so this window sees a handful of rows
-    nxt = F.min(F.when(F.col("kind") == "T", F.col("line_no"))).over(
-        Window.orderBy("line_no").rowsBetween(1, Window.unboundedFollowing)
-    )
-    return markers.withColumn("end", nxt).where(F.col("kind") == "H").select(
-        "table_name", "columns", F.col("line_no").alias("start"), "end"
-    )
+    following = F.lead("line_no").over(Window.orderBy("line_no"))
+    last = F.coalesce(following, F.lit(2**63 - 1))
+    return markers.withColumn("end", last).where(F.col("kind") == "H").select("table_name", "columns", F.col("line_no").alias("start"), "end")
 
 
 def section_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their section: line_no, line, table_name, columns."""
-    sections = _sections(lines)
-    spread = sections.withColumn(
-        "bucket", F.explode(F.sequence(F.floor(F.col("start") / BUCKET), F.floor((F.col("end") - 1) / BUCKET)))
-    )
-    cand = lines.withColumn("bucket", F.floor(F.col("line_no") / BUCKET)).join(spread, "bucket")
-    inside = cand.where((F.col("line_no") > F.col("start")) & (F.col("line_no") < F.col("end")))
-    # a header inside an open section starts a new one: the latest start wins
-    w = Window.partitionBy("line_no").orderBy(F.col("start").desc())
-    return (
-        inside.withColumn("_k", F.row_number().over(w))
-        .where(F.col("_k") == 1)
-        .select("line_no", "line", "table_name", "columns")
-    )
+    """Data lines with their section: line_no, line, table_name, columns.
+
+    The sections' bounds don't overlap, so a line's section is found by place in their
+    sorted list, which every task holds: data lines are never shuffled. An export of
+    more than ``MOST_SECTIONS`` sections joins by buckets of line numbers instead.
+    """
+    sections = materialize(_sections(lines))
+    if sections.count() <= MOST_SECTIONS:
+        held = sections.agg(F.sort_array(F.collect_list(F.struct("start", "end", "table_name", "columns"))).alias("held"))
+        # a single row, so this is no product of two tables
+        found = lines.crossJoin(F.broadcast(held)).withColumn(
+            "own", F.get(F.filter("held", lambda section: (section["start"] < F.col("line_no")) & (F.col("line_no") < section["end"])), F.lit(0))
+        )
+        return found.where(F.col("own").isNotNull()).select("line_no", "line", "own.table_name", "own.columns")
+    newest = lines.agg(F.max("line_no")).first()[0]
+    last = F.least(F.col("end") - 1, F.lit(newest))
+    spread = sections.withColumn("bucket", F.explode(F.sequence(F.floor(F.col("start") / BUCKET), F.floor(last / BUCKET))))
+    found = lines.withColumn("bucket", F.floor(F.col("line_no") / BUCKET)).join(spread, "bucket")
+    return found.where((F.col("line_no") > F.col("start")) & (F.col("line_no") < F.col("end"))).select("line_no", "line", "table_name", "columns")
 
 
 # An escape preceded by an even run of backslashes (escaped backslashes).

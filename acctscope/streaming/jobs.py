@@ -21,11 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acctscope.operators.groups import GROUP_COLUMNS, activity_hour_pairs, shared_ip_pairs
 from acctscope.operators.common import rank_globally
-from acctscope.operators.quality import counter_columns
+from acctscope.functions.flags import FLAG_NAMES, flag_columns
+from acctscope.operators.quality import STATUS_COLUMNS, counter_columns
 from acctscope.sources.sinks import _fs, list_complete_versions
 from acctscope.sources.tables import ACCOUNT_ACTIVITY, ACCOUNTS
 
 
+COUNTERS = ["total", *FLAG_NAMES, *STATUS_COLUMNS.values()]
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
 
@@ -76,42 +80,52 @@ def _trigger(writer, trigger: str | None):
 # ---------------------------------------------------------------------------
 
 
-def _quality_row(accounts: DataFrame, as_of) -> DataFrame:
-    """The quality counters and the score as one row."""
-    counts = accounts.agg(*counter_columns(as_of))
+# any date does: the counter that depends on it is left out
+SOME_DAY = "2000-01-01"
+
+
+def _counts_by_birth_date(accounts: DataFrame) -> DataFrame:
+    """The quality counters for each birth date, but for the one that depends on today."""
+    return accounts.groupBy("birth_date").agg(*counter_columns(SOME_DAY)).drop("birth_future")
+
+
+def _quality_row(counts: DataFrame, as_of) -> DataFrame:
+    """The counters of all birth dates and the score as one row, as seen on the date ``as_of``."""
+    future = flag_columns(as_of)["birth_future"]
+    totals = [F.coalesce(F.sum(F.when(future, F.col("total"))), F.lit(0)).alias(c) if c == "birth_future" else F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTERS]
     score = F.when(F.col("total") == 0, F.lit(0.0)).otherwise(
         F.floor((F.lit(1.0) - F.col("missing_any").cast("double") / F.col("total").cast("double")) * 10000.0 + 0.5) / 100.0
     )
-    return counts.select(*[F.col(c).cast("bigint").alias(c) for c in counts.columns], score.alias("quality_score"))
+    return counts.agg(*totals).select(*[F.col(c).cast("bigint").alias(c) for c in COUNTERS], score.alias("quality_score"))
 
 
-def quality_monitor_stream(
-    spark: SparkSession, source: str, out_root: str, checkpoint: str, as_of=None, trigger: str | None = None
-) -> StreamingQuery:
-    """Keep the quality counters and score current over an accounts stream.
+def quality_monitor_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep the quality counters current over an accounts stream.
 
-    One global aggregate of constant size is the whole state. After every
-    trigger the current row is published as a new version. An account's birth
-    date counts as future by the ``as_of`` of the run that read the account.
+    The state is a row of counters for each birth date, so its size is bounded by
+    the calendar. After every trigger these rows are published as a new version, and
+    :func:`current_quality` serves them as one row for any date.
     """
-    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
-    row = _quality_row(read_stream(spark, source, ACCOUNTS), as_of)
+    counts = _counts_by_birth_date(read_stream(spark, source, ACCOUNTS))
 
     def publish(batch: DataFrame, epoch: int) -> None:
         batch.coalesce(1).write.mode("errorifexists").parquet(_delta_path(out_root, epoch))
 
-    writer = row.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, trigger).start()
 
 
-def current_quality(spark: SparkSession, out_root: str) -> DataFrame:
-    """The newest published counters; no row before the first are published."""
-    deltas = read_deltas(spark, out_root)
-    if deltas is None:
-        return _quality_row(spark.createDataFrame([], ACCOUNTS), dt.datetime.now(dt.timezone.utc).date()).where("false")
-    w = Window.orderBy(F.col("_epoch").desc())
-    # one row per published epoch: a small table
-    return deltas.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_epoch")
+def current_quality(spark: SparkSession, out_root: str, as_of=None) -> DataFrame:
+    """The newest published counters and the score as of a date, today's in UTC by default.
+
+    Birth dates count as future by that date, whenever their accounts arrived. There
+    is no row before the first counters are published.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
+    versions = list_complete_versions(spark, out_root)
+    if not versions:
+        return _quality_row(_counts_by_birth_date(spark.createDataFrame([], ACCOUNTS)), as_of).where("false")
+    return _quality_row(spark.read.parquet(versions[-1]), as_of)
 
 
 # ---------------------------------------------------------------------------

@@ -69,3 +69,20 @@ def test_escaped_backslash_before_letter(spark):
     )
     got = [r[0] for r in df.select(dump.decode_field(F.col("f"))).collect()]
     assert got == ["a\\tb", "a\tb", "\\\n", None, "\\N", "xyz"]
+
+
+def test_sections_end_at_the_next_header_or_terminator(spark, monkeypatch):
+    # a made-up export: a header inside an open section, a stray terminator, and an open end
+    texts = ["a", "COPY public.payments (x) FROM stdin;", "b", "COPY public.other (y, z) FROM stdin;", "c", "\\.", "d", "\\.", "COPY public.payments (x) FROM stdin;", "e"]
+    expected = {(3, "payments", 1), (5, "other", 2), (10, "payments", 1)}
+    for most in (64, 1):
+        monkeypatch.setattr(dump, "MOST_SECTIONS", most)
+        found = dump.section_lines(lines(spark, texts)).collect()
+        assert {(r.line_no, r.table_name, len(r.columns)) for r in found} == expected
+
+
+def test_import_shuffles_no_data_lines(spark, small_location):
+    table = dump.import_table(read_table(spark, small_location, "dump_lines"), "accounts")
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    lines_side = plan.split("BroadcastExchange")[0]
+    assert "Exchange hashpartitioning" not in lines_side and "Exchange rangepartitioning" not in lines_side

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from acctscope.operators import activity, groups, profiles
+from acctscope.operators import activity, clusters, customers, groups, profiles
 from acctscope.sources.tables import ACCOUNT_ACTIVITY, ACCOUNT_ORDERS, ACCOUNTS, PAYMENTS, load_tables
 
 
@@ -49,6 +49,9 @@ def test_order_history_signature_and_names(spark):
     assert groups.duplicate_groups(tables, "device", 10).count() == 0
     summary = groups.duplicate_group_summary(groups.duplicate_groups(tables, "order_history", 2), "order_history").first()
     assert (summary.total_groups_found, summary.total_duplicate_users) == (2, 4)
+    none = groups.duplicate_groups(tables, "device", 10)
+    assert groups.duplicate_group_summary(none, "device").collect() == []
+    assert [tuple(r) for r in groups.duplicate_group_summary(none, None).collect()] == [("ip_address", 0, 0)]
 
 
 def test_unlimited_ranking_is_a_total_order(spark, mid_location):
@@ -128,3 +131,22 @@ def test_profile_batch_agrees_with_single_lookups(spark, small_location):
     assert set(batch) == set(ids[:5])
     for i in ids[:5]:
         assert profiles.user_profile(t, i).first() == batch[i]
+
+
+def test_merged_profiles_sum_the_profiles_of_a_cluster(spark, small_location):
+    tables = load_tables(spark, small_location)
+    cluster = {r.user_id: r.cluster_id for r in clusters.duplicate_account_clusters(tables["accounts"]).collect()}
+    expected = {}
+    for row in profiles.user_profiles(tables).collect():
+        expected.setdefault(cluster.get(row.user_id, row.user_id), []).append(row)
+    merged = {r.customer_id: r for r in customers.merged_customer_profiles(tables).collect()}
+    assert merged.keys() == expected.keys() and max(map(len, expected.values())) > 1
+    for key, own in expected.items():
+        row = merged[key]
+        assert row.user_ids == sorted(r.user_id for r in own) and row.account_count == len(own) and row.user_ids[0] == key
+        assert (row.order_count, row.transaction_total, row.activity_count) == tuple(sum(r[c] for r in own) for c in ("order_count", "transaction_total", "activity_count"))
+        assert row.last_activity == max((r.last_activity for r in own if r.last_activity), default=None)
+        assert row.created_at == min((r.created_at for r in own if r.created_at), default=None)
+        for name in ("full_name", "user_email", "msisdn"):
+            stored = {r[name] for r in own}
+            assert row[name] in (stored - {None, ""} or stored)

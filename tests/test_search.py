@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from acctscope.operators import names, search
+from acctscope.operators.name_index import name_index
 from acctscope.sources.tables import ACCOUNTS, read_table
 from tests.brute_force import containing_names
 
@@ -89,3 +90,18 @@ def test_sort_results_is_stable(spark):
     assert desc == [10, 12, 13, 11]
     st = [r.user_id for r in search.sort_results(rows, "status").orderBy("position").collect()]
     assert st == [11, 13, 10, 12]
+
+
+def test_a_stored_name_index_follows_its_files(spark, small_location, scratch):
+    acc = read_table(spark, small_location, "accounts")
+    acc.limit(50).write.parquet(f"{scratch}/accounts")
+    scan = lambda: spark.read.parquet(f"{scratch}/accounts")
+    first = name_index(scan(), whole_table=True)
+    assert name_index(scan(), whole_table=True).postings.inputFiles() == first.postings.inputFiles()
+    accounts(spark).select(acc.columns).write.mode("append").parquet(f"{scratch}/accounts")
+    renewed = name_index(scan(), whole_table=True)
+    assert renewed.postings.inputFiles() != first.postings.inputFiles()
+    terms = spark.createDataFrame([(1, "a"), (2, "arin")], "term_id long, term string")
+    got = names.name_contains_join(terms, scan(), None, renewed).select("term_id", "user_id")
+    want = containing_names(terms, scan())
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0

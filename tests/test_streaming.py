@@ -64,11 +64,13 @@ def test_quality_monitor_counts_once(spark, small_location, scratch):
         for f in os.listdir(os.path.join(scratch, h)):
             if f.endswith(".parquet") and not os.path.exists(os.path.join(inbox, f"{h}-{f}")):
                 os.link(os.path.join(scratch, h, f), os.path.join(inbox, f"{h}-{f}"))
-        streams.quality_monitor_stream(spark, inbox, out, ck, "2026-01-01").awaitTermination()
-    row = streams.current_quality(spark, out).first().asDict()
-    batch = quality.quality_counters(acc, "2026-01-01").first().asDict()
-    for k, v in batch.items():
-        col = quality.STATUS_COLUMNS.get(k, k)
-        assert row[col] == v, k
-    summary = quality.quality_summary(acc).first()
-    assert row["quality_score"] == summary.quality_score
+        streams.quality_monitor_stream(spark, inbox, out, ck).awaitTermination()
+    score = quality.quality_summary(acc).first().quality_score
+    future = set()
+    # accounts read on an early date are seen as of the date asked for
+    for as_of in ("1980-01-01", "2026-01-01", "2500-01-01"):
+        row = streams.current_quality(spark, out, as_of).first().asDict()
+        assert row.pop("quality_score") == score
+        assert row == quality.quality_counters(acc, as_of).first().asDict()
+        future.add(row["birth_future"])
+    assert len(future) > 1
