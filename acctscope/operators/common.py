@@ -78,6 +78,16 @@ def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     return both.where(~F.col("_scalar_row")).drop("_scalar_row")
 
 
+def computed_once(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select columns so that each is computed once a row, however often it is used later.
+
+    Spark puts an expression in place of its name wherever a later filter or
+    column uses it, and repeats costly ones that way. It doesn't look into the
+    rows that a generator makes, here exactly one for each row.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared work folder and read it back.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from acctscope.operators.common import materialize
+from acctscope.operators.common import computed_once, materialize
 from acctscope.sources.tables import ACCOUNT_ACTIVITY, ACCOUNT_ORDERS, ACCOUNTS, PAYMENTS
 
 # Columns each imported table keeps, with their types; the export may list
@@ -138,7 +138,8 @@ def _split_lines(lines: DataFrame) -> DataFrame:
     """Data lines of the four tables' sections, split into fields."""
     s = section_lines(lines).where(F.col("table_name").isin(*IMPORT_SCHEMAS))
     content = F.regexp_replace(F.col("line"), r"\r\z", "")
-    return s.withColumn("content", content).withColumn("fields", F.split(F.col("content"), "\t", -1))
+    s = computed_once(s, "line_no", "line", "table_name", "columns", content.alias("content"))
+    return computed_once(s, *s.columns, F.split(F.col("content"), "\t", -1).alias("fields"))
 
 
 # A field that ends in a lone backslash: an odd run of backslashes before a
@@ -161,9 +162,9 @@ def _parse_table(split: DataFrame, table: str) -> DataFrame:
     for f in schema.fields:
         pos = F.array_position(F.col("columns"), f.name)
         raws[f.name] = F.when(loadable & (pos > 0), decode_field(F.element_at(F.col("fields"), pos.cast("int"))))
-    s = s.select("line_no", "line", "table_name", field_count.alias("_fc"), bad_escape.alias("_be"),
-                 *[raws[f.name].alias(f"_raw_{f.name}") for f in schema.fields])
-    s = s.select("*", *[convert(F.col(f"_raw_{f.name}"), f.dataType).cast(f.dataType).alias(f.name) for f in schema.fields])
+    s = computed_once(s, "line_no", "line", "table_name", field_count.alias("_fc"), bad_escape.alias("_be"),
+                      *[raws[f.name].alias(f"_raw_{f.name}") for f in schema.fields])
+    s = computed_once(s, *s.columns, *[convert(F.col(f"_raw_{f.name}"), f.dataType).cast(f.dataType).alias(f.name) for f in schema.fields])
     ok = F.lit(True)
     for f in schema.fields:
         ok = ok & (F.col(f"_raw_{f.name}").isNull() | F.col(f.name).isNotNull())
