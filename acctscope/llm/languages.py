@@ -8,11 +8,11 @@ and its languages' scores are the mean over its windows by their length.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -22,7 +22,7 @@ from acctscope.operators.common import top_per_key
 
 UNKNOWN = "und"
 PARTITION_GROUPS = 64
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -149,8 +149,9 @@ def train_languages(
 ) -> ByteNetwork:
     """Fit the network on labelled texts: ``texts`` of each language, ``windows`` windows of each.
 
-    That sample is drawn by a hash of the key. Rows with a null text or label take
-    no part. The driver receives about 1 KB a text, whatever the table's size.
+    That sample is drawn by a hash of the key, also among rows that share one. Rows
+    with a null text or label take no part. The driver receives about 1 KB a text,
+    whatever the table's size.
     """
     length = ByteNetwork.length
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
@@ -158,13 +159,16 @@ def train_languages(
     part = (F.spark_partition_id() % PARTITION_GROUPS).alias("_part")
     keys = usable.select(F.col(lang).alias("_lang"), F.xxhash64(key).alias("_draw"), F.col(key).alias("_key"), part)
     order = [F.col("_draw"), F.col("_key")]
-    chosen = top_per_key(top_per_key(keys, ["_lang", "_part"], order, texts), ["_lang"], order, texts).select("_key", "_lang")
+    chosen = top_per_key(top_per_key(keys, ["_lang", "_part"], order, texts), ["_lang"], order, texts).select("_key").distinct()
     span = length * windows
     # an excerpt from anywhere in the text: nothing but its place is drawn here
     place = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.greatest(F.length(text) - span, F.lit(0)).cast("bigint") + 1).cast("int")
     excerpt = F.substring(F.col(text), place + 1, F.lit(span))
-    sample = usable.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select("_key", "_lang", excerpt.alias("_text")).collect()
-    sample.sort(key=lambda row: (str(row["_key"]), row["_lang"]))
+    read = usable.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(
+        F.col(lang).alias("_lang"), F.xxhash64(key).alias("_draw"), "_key", excerpt.alias("_text")
+    )
+    sample = top_per_key(read, ["_lang"], [*order, F.col("_text")], texts).collect()
+    sample.sort(key=lambda row: (str(row["_key"]), row["_lang"], row["_text"]))
     languages = sorted({row["_lang"] for row in sample}) or [UNKNOWN]
     network = ByteNetwork(languages)
     if not sample:

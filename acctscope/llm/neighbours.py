@@ -101,18 +101,23 @@ def nearest(
     double precision; ties go to the smaller key. ``recall`` is the chance to find
     a neighbour whose cosine is ``nearness``; nearer ones are found more often.
     Every query gets ``k`` rows, or all others where there are fewer. Vectors that
-    are null, zero or hold a null or non-finite component take no part, nor do
-    vectors of another length than the commonest. Keys are unique integers.
+    are null, zero or hold a null or non-finite component take no part. Vectors of
+    different numbers of components never meet. Keys are unique integers.
     """
     spark = vectors.sparkSession
     good = vectors.where(usable(F.col(vector))).select(
         F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
-    common = good.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
-        return spark.createDataFrame([], f"query_id bigint, rank int, `{key}` bigint, score double")
-    hashes = Hashes(common["n"])
-    good = good.where(F.size("v") == common["n"])
+    found = spark.createDataFrame([], f"query_id bigint, rank int, `{key}` bigint, score double")
+    for (size,) in good.select(F.size("v")).distinct().collect():
+        own = _nearest_of_size(good.where(F.size("v") == size), size, k, recall, nearness)
+        found = found.unionByName(own.withColumnRenamed("id", key))
+    return found
+
+
+def _nearest_of_size(good: DataFrame, size: int, k: int, recall: float, nearness: float) -> DataFrame:
+    """The search among usable vectors of one size: ``query_id``, ``rank``, ``id``, ``score``."""
+    spark, hashes = good.sparkSession, Hashes(size)
 
     def hashed(batches):
         for batch in batches:
@@ -170,7 +175,7 @@ def nearest(
     # the same candidate from two tables has the same score
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
+    return ranked.select("query_id", "rank", "id", "score")
 
 
 def best_of(vectors: pa.Table, queries: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

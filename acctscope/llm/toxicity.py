@@ -25,7 +25,7 @@ from acctscope.llm.batches import in_pieces, texts_of
 LOOK_ALIKES = dict(
     zip("аеорсухівкмнтԁѕјһԛԝɡαβεηικνορτυχγω", "aeopcyxibkmhtdsjhqwgabenikvoptuxyw", strict=True)
 )
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # digits and symbols that stand for letters; l and i count as one letter, as 1 stands for both
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "l": "i"}
 SIGNS = {"@": "a", "$": "s", "!": "i", "|": "i"}
@@ -114,9 +114,8 @@ def entries_of(folded: str) -> set[str]:
     """What a text can add to the lexicon: its words, and beginnings of four to eight letters."""
     found = set()
     for word in set(folded.split()):
-        if 3 <= len(word) <= 24:
-            found.add(f" {word} ")
-            found.update(f" {word[:n]}" for n in range(4, min(8, len(word)) + 1))
+        found.add(f" {word} ")
+        found.update(f" {word[:n]}" for n in range(4, min(8, len(word)) + 1))
     return found
 
 
@@ -144,11 +143,11 @@ def _evidence(toxic: int, clean: int) -> Column:
     return 2 * sum(F.coalesce(count * (F.ln(count) - F.ln(row * F.lit(size / total))), F.lit(0.0)) for count, row, size in cells)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", texts: int = 4000, most: int = 5000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", texts: int = 4000) -> ToxicityModel:
     """Learn the lexicon, exceptions and curve from texts that ``labels`` marks 0 or 1.
 
     Uses at most ``texts`` texts of each label, drawn by a hash of the key before
-    any text is read, equal ones once, and keeps at most ``most`` entries. An entry
+    any text is read, equal ones once, and keeps every entry that they prove. An entry
     needs a few toxic texts and a significant excess of them over clean ones, not
     a share of all, so insults of a rare language are learned too. Null texts and
     labels take no part. Without toxic texts every score is near 0.
@@ -168,8 +167,6 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         known = _count(sample, entries_of).where((F.col("toxic") >= LEAST_TEXTS) & (_evidence(toxic, clean) >= LEAST_EVIDENCE)).withColumn("odds", odds)
         covered = set()
         for row in known.where("odds > 1.5").orderBy(F.desc("toxic"), F.desc(F.length("part")), "part").collect():
-            if len(model.weights) == most:
-                break
             part = row["part"]
             starts = [part[:n] for n in range(5, len(part))]
             # of forms that occur in as many toxic texts the longest stays; a known
@@ -179,7 +176,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
                 covered.update((own, row["toxic"]) for own in starts)
         entries = ToxicityModel(dict(model.weights))
         phrases = _count(sample, lambda folded: phrases_at(folded, entries))
-        harmless = phrases.where((F.col("clean") >= 3) & (F.col("toxic") == 0)).orderBy(F.desc("clean"), "part").limit(most)
+        harmless = phrases.where((F.col("clean") >= 3) & (F.col("toxic") == 0))
         model.exceptions = {row["part"] for row in harmless.collect()}
         model.curve = _fit(sample, model)
     sample.unpersist()
