@@ -154,7 +154,7 @@ def train_languages(
     whatever the table's size.
     """
     length = ByteNetwork.length
-    usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    usable = labelled.select(key, text, lang).where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     # every partition offers its first keys; groups of partitions are trimmed before each language meets in one task
     part = (F.spark_partition_id() % PARTITION_GROUPS).alias("_part")
     keys = usable.select(F.col(lang).alias("_lang"), F.xxhash64(key).alias("_draw"), F.col(key).alias("_key"), part)

@@ -249,3 +249,28 @@ def test_near_duplicates_are_removed_by_row(spark):
     rows = [(2, first), (1, first), (1, first), (1, first), (2, other), (3, None)]
     kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
     assert sorted(kept.collect()) == [(1, first), (2, other), (3, None)]
+
+
+def test_pipeline_stages_keep_columns_with_clashing_names(spark):
+    import corpus_pipeline
+
+    # texts made up for the test: three different ones, the first one twice
+    texts = [" ".join(f"{word}{n % 7}" for n in range(40)) for word in ("alpha", "beta", "gamma", "alpha")]
+    rows = [(n, text, "en", n, "kept", n * 2, 0.5) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, _row int, _LANG string, _key int, _score double")
+    named = corpus_pipeline.known_language(spark, docs, "")
+    assert named.columns == docs.columns and sorted(map(tuple, named.collect())) == rows
+    once = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert once.columns == docs.columns and sorted(map(tuple, once.collect())) == rows[:3]
+
+
+def test_repeated_keys_do_not_multiply_the_training_sample(spark):
+    from acctscope.llm import languages
+
+    # made-up texts under one key: 60 rows would otherwise meet 60 draws each
+    rows = [(1, "der Hund und die Katze " * 3, "de"), (1, "the dog and the cat " * 3, "en")] * 30 + [(2, "½ ² Ⅷ ①", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    network = languages.train_languages(docs, texts=20)
+    assert network.languages == ["de", "en"]
+    found = {row["text"]: row["lang_pred"] for row in languages.predict_languages(docs, network).collect()}
+    assert found[rows[0][1]] == "de" and found[rows[1][1]] == "en" and found[rows[-1][1]] == "und"
