@@ -16,6 +16,15 @@ from acctscope.operators.common import materialize
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _new_names(docs: DataFrame, *names: str) -> list[str]:
+    """Names like these that no column of the documents has, whatever its case."""
+    taken = {column.lower() for column in docs.columns}
+    mark = "_"
+    while any(mark + name in taken for name in names):
+        mark += "_"
+    return [mark + name for name in names]
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that a quality rule rejects."""
     return quality.keep_good(docs)
@@ -28,12 +37,13 @@ def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataF
     those name no language, only documents without letters are dropped.
     """
     network = languages.train_languages(docs)
-    named = languages.predict_languages(docs, network, pred="_lang", score="_score")
+    lang, score = _new_names(docs, "lang", "score")
+    named = languages.predict_languages(docs, network, pred=lang, score=score)
     # only a text without letters scores 0
-    kept = F.col("_score") > 0
+    kept = F.col(score) > 0
     if set(network.languages) != {languages.UNKNOWN}:
-        kept = (F.col("_lang") != languages.UNKNOWN) & (F.col("_score") >= LEAST_LANGUAGE_SCORE)
-    return named.where(kept).drop("_lang", "_score")
+        kept = (F.col(lang) != languages.UNKNOWN) & (F.col(score) >= LEAST_LANGUAGE_SCORE)
+    return named.where(kept).drop(lang, score)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -42,11 +52,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, location: str)
     That is the one with the smallest ``doc_id``. Rows are told apart by a key of
     their own, as several may have one ``doc_id``.
     """
+    (row,) = _new_names(docs, "row")
     # written once, since a second read may number the rows otherwise
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = ngram_join.ngram_groups(rows, words=5, percent=80, key="_row").join(rows.select("_row", "doc_id"), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
-    return rows.join(first, "_row", "left_semi").drop("_row")
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = ngram_join.ngram_groups(rows, words=5, percent=80, key=row).join(rows.select(row, "doc_id"), row)
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", row)).alias("first")).select(f"first.{row}")
+    return rows.join(first, row, "left_semi").drop(row)
 
 
 def packed(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
