@@ -19,12 +19,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctscope.operators import activity, clusters, customers, duplicates, groups, names, profiles, quality, search
+from acctscope.operators import activity, cleansing, clusters, customers, duplicates, groups, names, payments, profiles, quality, refresh, search
 from acctscope.operators.name_index import name_index
 from acctscope.plans import batch, snapshot
 from acctscope.session import shared_root
 from acctscope.sources import dump, requests
-from acctscope.sources.sinks import publish
+from acctscope.sources.sinks import publish, publish_tables
 from acctscope.sources.tables import load_tables, read_table, record_counts, table_path
 from acctscope.streaming import jobs as streams
 
@@ -107,6 +107,28 @@ def import_dump_rejects_job(spark, location):
     return publish(dump.import_rejects(lines), output_root(spark, "import_rejects", location))
 
 
+def refresh_from_export_job(spark, location):
+    """Apply the bulk export to the stored tables and rebuild every profile.
+
+    The refreshed tables and the lines that cannot be loaded are one version, which
+    readers see whole or not at all. Profiles are built from that version.
+    """
+    lines = read_table(spark, location, "dump_lines")
+    parts = refresh.refreshed_tables(_tables(spark, location), lines) | {"rejects": dump.import_rejects(lines)}
+    tables = publish_tables(parts, output_root(spark, "refresh_from_export", location))
+    return publish(profiles.user_profiles(tables), output_root(spark, "refreshed_profiles", location))
+
+
+def payment_reconciliation_job(spark, location):
+    """Every order against its payments; payments without an order are written beside them."""
+    t = load_tables(spark, location, ("account_orders", "payments"))
+    parts = {
+        "orders": payments.payment_reconciliation(t["account_orders"], t["payments"]),
+        "payments_without_order": payments.payments_without_order(t["account_orders"], t["payments"]),
+    }
+    return publish_tables(parts, output_root(spark, "payment_reconciliation", location))["orders"]
+
+
 def orphan_references_job(spark, location):
     """Broken or missing references between the core tables."""
     return activity.orphan_references(_tables(spark, location))
@@ -191,6 +213,13 @@ def bad_account_rows_job(spark, location):
     return publish(out, output_root(spark, "bad_account_rows", location))
 
 
+def cleansed_accounts_job(spark, location):
+    """Accounts with repaired contact data, published together with the log of changes."""
+    accounts, as_of = _accounts(spark, location), today()
+    parts = {"accounts": cleansing.cleansed_accounts(accounts, as_of), "changes": cleansing.cleansing_log(accounts, as_of)}
+    return publish_tables(parts, output_root(spark, "cleansed_accounts", location))["accounts"]
+
+
 def approx_key_cardinality_job(spark, location):
     return quality.approx_key_cardinality(_accounts(spark, location))
 

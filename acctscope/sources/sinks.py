@@ -85,3 +85,17 @@ def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) ->
     """Write a new version and return the table read back from it."""
     path = write_version(df, root, partition_by)
     return df.sparkSession.read.parquet(path)
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write several tables as one new version and return them read back from it.
+
+    The version counts only once every table is in place, so readers that take the
+    newest complete version see all the new tables or none of them.
+    """
+    version = f"{root.rstrip('/')}/{new_version_name()}"
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{version}/{name}")
+    spark = next(iter(tables.values())).sparkSession
+    mark_complete(spark, version)
+    return {name: spark.read.parquet(f"{version}/{name}") for name in tables}
