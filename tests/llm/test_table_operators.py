@@ -65,6 +65,23 @@ def test_a_family_larger_than_a_block_is_one_group(spark, monkeypatch):
     assert {row["component_id"] for row in ngram_join.ngram_groups(docs, 3, 90).collect()} == {0}
 
 
+def test_counts_of_many_fragments_and_stripes_add_up(spark, monkeypatch):
+    for name, value in {"BLOCK": 12, "STRIPE": 5, "COLUMNS": 16, "FRAGMENT_GRAMS": 500, "TASK_BYTES": 4000}.items():
+        monkeypatch.setattr(ngram_join, name, value)
+    draw, texts = np.random.default_rng(3), {}
+    base = [f"w{n}" for n in range(150)]
+    for n in range(50):
+        # some copies link only through others, some not at all
+        copy = list(base)
+        for place in draw.integers(0, len(copy), n % 7):
+            copy[place] = f"other{n}"
+        texts[n] = " ".join(copy)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in ngram_join.ngram_groups(docs, 3, 90).collect()}
+    assert found == plain_groups(texts, 3, 90)
+    assert len({group for _, group in found.values()}) > 1
+
+
 def test_similar_texts_of_an_empty_table(spark):
     assert ngram_join.ngram_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
