@@ -105,3 +105,8 @@ def test_a_stored_name_index_follows_its_files(spark, small_location, scratch):
     got = names.name_contains_join(terms, scan(), None, renewed).select("term_id", "user_id")
     want = containing_names(terms, scan())
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_a_name_index_has_one_row_for_each_account(spark, small_location):
+    acc = read_table(spark, small_location, "accounts")
+    assert name_index(acc).postings.count() == acc.count()
