@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctscope.operators.common import side_by_side
+from acctscope.operators.common import materialize, side_by_side
 
 
 def activity_log_dedup(activity: DataFrame) -> DataFrame:
@@ -77,18 +77,19 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
 def approx_ip_user_counts(activity: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Rows and estimated distinct users per address, within a stated error.
 
-    A HyperLogLog sketch per address gives the estimate in one keyed
-    aggregation with fixed-size state. Sketches are inexact even for small
-    sets, so addresses whose estimate is under ``exact_below`` get an exact
-    count, taken over their rows only; a hot address never enters that path.
+    A HyperLogLog sketch has a fixed size, far above that of a few ids, and is
+    inexact even for small sets. So only addresses with ``exact_below`` rows or more
+    get one. The others, and those whose estimate is under ``exact_below``, get an
+    exact count, taken over their rows only; a hot address never enters that path.
     """
     rows = activity.where(
         F.col("ip_address").isNotNull() & (F.col("ip_address") != "") & F.col("user_id").isNotNull()
     ).select("ip_address", "user_id")
-    est = rows.groupBy("ip_address").agg(
-        F.count(F.lit(1)).alias("rows_seen"), F.approx_count_distinct("user_id", rsd).alias("approx")
-    )
-    small = est.where(F.col("approx") < exact_below).select("ip_address")
+    seen = rows.groupBy("ip_address").agg(F.count(F.lit(1)).alias("rows_seen"))
+    busy = seen.where(F.col("rows_seen") >= exact_below).select("ip_address")
+    sketched = rows.join(busy, "ip_address", "left_semi").groupBy("ip_address").agg(F.approx_count_distinct("user_id", rsd).alias("approx"))
+    est = materialize(seen.join(sketched, "ip_address", "left"))
+    small = est.where(F.coalesce("approx", F.lit(0)) < exact_below).select("ip_address")
     exact = (
         rows.join(small, "ip_address", "left_semi")
         .groupBy("ip_address")

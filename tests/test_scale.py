@@ -7,6 +7,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from acctscope.operators.activity import approx_ip_user_counts
 from acctscope.operators.components import connected_components
 from acctscope.operators.duplicates import possible_duplicates_all, possible_duplicates_all_canonical
 from acctscope.operators.groups import shared_ip_groups
@@ -109,3 +110,9 @@ def test_outcomes_add_up(spark, small_location):
     asked = log.where(F.col("endpoint").isin("search", "profile", "duplicates", "groups")).select("request_id").distinct().count()
     assert sum(row["requests"] for row in rows) == asked
     assert sum(row["answered"] for row in rows) > 0
+
+
+def test_addresses_with_few_rows_are_counted_exactly(spark):
+    log = spark.range(60 * 199).selectExpr("id as user_id", "concat('10.0.0.', id % 60) as ip_address")
+    rows = approx_ip_user_counts(log).collect()
+    assert {(row["rows_seen"], row["approx_users"]) for row in rows} == {(199, 199)} and len(rows) == 60
