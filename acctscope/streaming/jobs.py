@@ -109,7 +109,8 @@ def quality_monitor_stream(spark: SparkSession, source: str, out_root: str, chec
     counts = _counts_by_birth_date(read_stream(spark, source, ACCOUNTS))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("errorifexists").parquet(_delta_path(out_root, epoch))
+        # shuffled into one file: merging the partitions instead would hold all their state in one task
+        batch.repartition(1).write.mode("errorifexists").parquet(_delta_path(out_root, epoch))
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, trigger).start()
