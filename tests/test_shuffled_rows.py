@@ -32,6 +32,16 @@ def prepared(monkeypatch):
     return seen
 
 
+def test_trigram_sets_are_built_after_the_joins(spark, people):
+    terms = spark.createDataFrame([(7, "ani")], "term_id bigint, term string")
+    pairs = spark.createDataFrame([(7, 1)], "term_id bigint, user_id bigint")
+    scored = with_similarity(pairs, terms, people)
+    assert [row["name_sim"] for row in scored.collect()] == [1.0]
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" in plan[: plan.index("Join")]
+    assert "regexp_extract_all" not in plan[plan.index("Join") :]
+
+
 def test_counters_are_kept_by_as_many_tasks_as_there_are_partitions(spark, people, scratch):
     people.coalesce(1).write.parquet(f"{scratch}/accounts")
     query = streams.quality_monitor_stream(spark, f"{scratch}/accounts", f"{scratch}/out", f"{scratch}/checkpoint")
