@@ -42,6 +42,21 @@ def test_trigram_sets_are_built_after_the_joins(spark, people):
     assert "regexp_extract_all" not in plan[plan.index("Join") :]
 
 
+def test_answers_of_one_large_group_are_dealt_over_tasks(spark, people, monkeypatch):
+    monkeypatch.setattr(batch, "MEMBERS_PER_TASK", 10)
+    log = spark.range(2, 4).select(F.col("id").alias("user_id"), F.lit("10.0.0.1").alias("ip_address"))
+    activity = spark.createDataFrame([], ACCOUNT_ACTIVITY).unionByName(log, allowMissingColumns=True)
+    tables = {"accounts": people, "account_activity": activity, "account_orders": spark.createDataFrame([], ACCOUNT_ORDERS)}
+    asked = spark.range(60).select(F.col("id").alias("request_id"), F.lit("groups").alias("endpoint"), F.lit("ip_address").alias("arg1"))
+    requests = spark.createDataFrame([], API_REQUESTS)
+    names = requests.columns
+    requests = requests.unionByName(asked.withColumnRenamed("arg1", names[2]), allowMissingColumns=True)
+    rows = batch.group_requests_batch(tables, requests).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row["request_id"] for row in rows) == list(range(60))
+    assert {tuple(row["user_ids"]) for row in rows} == {(2, 3)}
+    assert len({row["task"] for row in rows}) > 3
+
+
 def test_counters_are_kept_by_as_many_tasks_as_there_are_partitions(spark, people, scratch):
     people.coalesce(1).write.parquet(f"{scratch}/accounts")
     query = streams.quality_monitor_stream(spark, f"{scratch}/accounts", f"{scratch}/out", f"{scratch}/checkpoint")
