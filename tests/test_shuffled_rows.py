@@ -32,6 +32,13 @@ def prepared(monkeypatch):
     return seen
 
 
+def test_terms_meet_names_within_their_block_only(spark):
+    names = spark.createDataFrame([("ani putri", "p"), ("ani", "q"), ("budi", "p")], "name_lc string, phone string")
+    terms = spark.createDataFrame([(1, "ani", "p"), (2, "ani", "p"), (3, "i", "q"), (4, "ani", None)], "tkey int, t string, phone string")
+    found = containing(names, terms, ["phone"]).select("tkey", "name_lc").collect()
+    assert sorted(map(tuple, found)) == [(1, "ani putri"), (2, "ani putri"), (3, "ani")]
+
+
 def test_trigram_sets_are_built_after_the_joins(spark, people):
     terms = spark.createDataFrame([(7, "ani")], "term_id bigint, term string")
     pairs = spark.createDataFrame([(7, 1)], "term_id bigint, user_id bigint")
