@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from acctscope.functions.args import DEFAULT_THRESHOLD, clamp_threshold
 from acctscope.operators.common import materialize
 from acctscope.operators.components import connected_components
-from acctscope.operators.duplicates import duplicate_pairs_ranked, prepare
+from acctscope.operators.duplicates import able_to_match, duplicate_pairs_ranked, prepare
 
 
 def _hub(prefix: str, *cols) -> F.Column:
@@ -35,6 +35,7 @@ def match_hub_edges(accounts: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFra
     for one reached as a candidate.
     """
     theta = clamp_threshold(threshold)
+    accounts = able_to_match(accounts, theta)
     targets = accounts.select(
         F.col("user_id").alias("tkey"), F.col("user_id").alias("target_id"), F.lit(theta).alias("threshold"), F.lit(10).alias("lim")
     ).where(F.col("tkey").isNotNull())

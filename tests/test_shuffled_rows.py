@@ -45,6 +45,12 @@ def test_canonical_duplicates_compare_only_accounts_that_share_both_keys(people,
     assert prepared == [[1, 2]]
 
 
+def test_clusters_link_only_accounts_that_share_both_keys(people, prepared):
+    rows = clusters.duplicate_account_clusters(people).collect()
+    assert sorted(tuple(row) for row in rows) == [(1, 1, 2), (2, 1, 2)]
+    assert prepared == [[1, 2]]
+
+
 def test_terms_meet_names_within_their_block_only(spark):
     names = spark.createDataFrame([("ani putri", "p"), ("ani", "q"), ("budi", "p")], "name_lc string, phone string")
     terms = spark.createDataFrame([(1, "ani", "p"), (2, "ani", "p"), (3, "i", "q"), (4, "ani", None)], "tkey int, t string, phone string")
