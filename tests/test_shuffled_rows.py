@@ -51,6 +51,14 @@ def test_clusters_link_only_accounts_that_share_both_keys(people, prepared):
     assert prepared == [[1, 2]]
 
 
+def test_customers_without_shared_keys_are_not_compared(spark, people, prepared):
+    empty = {"account_orders": ACCOUNT_ORDERS, "payments": PAYMENTS, "account_activity": ACCOUNT_ACTIVITY}
+    tables = {"accounts": people} | {name: spark.createDataFrame([], schema) for name, schema in empty.items()}
+    rows = customers.merged_customer_profiles(tables).collect()
+    assert sorted(row["user_ids"] for row in rows) == [[1, 2], [3], [4], [5]]
+    assert prepared == [[1, 2]]
+
+
 def test_terms_meet_names_within_their_block_only(spark):
     names = spark.createDataFrame([("ani putri", "p"), ("ani", "q"), ("budi", "p")], "name_lc string, phone string")
     terms = spark.createDataFrame([(1, "ani", "p"), (2, "ani", "p"), (3, "i", "q"), (4, "ani", None)], "tkey int, t string, phone string")
