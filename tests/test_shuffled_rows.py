@@ -99,3 +99,37 @@ def test_counters_are_kept_by_as_many_tasks_as_there_are_partitions(spark, peopl
     tracker = spark.sparkContext.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
     assert max(tracker.getStageInfo(stage).numTasks for stage in stages) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The number of rows of each intermediate result of the duplicate lookups."""
+    counts, write = [], duplicates.materialize
+
+    def spy(df):
+        counts.append((out := write(df)).count())
+        return out
+
+    monkeypatch.setattr(duplicates, "materialize", spy)
+    return counts
+
+
+def alike(spark, count, email, name):
+    """Accounts made up for these tests, all with one phone."""
+    rows = [(n, f"u{n}", name, email.format(n), "62811", 1, None, None, None) for n in range(1, count + 1)]
+    return spark.createDataFrame(rows, ACCOUNTS)
+
+
+def test_a_common_name_in_a_large_block_leaves_only_its_best_matches(spark, written):
+    rows = duplicates.possible_duplicates_all(alike(spark, 40, "a{}@x.id", "Ani"), 0.3, 1).collect()
+    assert {row["target_id"]: (row["user_id"], row["total_possible_duplicates"]) for row in rows} == {n: (2 if n == 1 else 1, 39) for n in range(1, 41)}
+    assert max(written) <= 80
+
+
+def test_targets_with_equal_keys_and_names_share_a_lookup(spark, monkeypatch):
+    asked, ranked = [], duplicates.duplicate_pairs_ranked
+    monkeypatch.setattr(duplicates, "duplicate_pairs_ranked", lambda accounts, targets, **more: asked.append(targets.count()) or ranked(accounts, targets, **more))
+    rows = duplicates.possible_duplicates_all_canonical(alike(spark, 20, "a@x.id", "Ani"), limit=2).collect()
+    found = {n: [row["user_id"] for row in sorted(rows, key=lambda row: row["rank"]) if row["target_id"] == n] for n in (1, 2, 20)}
+    assert found == {1: [2, 3], 2: [1, 3], 20: [1, 2]}
+    assert asked == [1]
