@@ -9,8 +9,9 @@ members. A hub joins its members exactly when at least one real match runs
 through it, so the components are those of the match graph, with edges linear
 in the number of accounts.
 
-Each hub links its members to its smallest account, and the components of those
-links are the clusters.
+Each hub stands for its smallest account. An account in several hubs links their
+smallest accounts, and the components of those links are the clusters: most
+accounts are in one hub only and take no part in closing them.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ def _hub(prefix: str, *cols) -> F.Column:
 
 
 def match_hub_edges(accounts: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFrame:
-    """(user_id, hub, side) links whose hubs carry at least one real match.
+    """(user_id, hub, side, low) links whose hubs carry at least one real match.
 
     ``side`` is ``t`` for an account that reaches the hub as a target and ``c``
-    for one reached as a candidate.
+    for one reached as a candidate. ``low`` is the hub's smallest account. A link may
+    come more than once.
     """
     theta = clamp_threshold(threshold)
     accounts = able_to_match(accounts, theta)
@@ -73,21 +75,16 @@ def match_hub_edges(accounts: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFra
         .otherwise(F.lit(False))
     )
     if not by_blocks:
-        parts.extend(_group_links(prep, g.where(edge)))
+        parts.extend(_group_links(prep, materialize(g.where(edge))))
     edges = parts[0]
     for p in parts[1:]:
         edges = edges.unionByName(p)
-    edges = edges.distinct()
-    stats = edges.groupBy("hub").agg(
-        F.count_distinct(F.when(F.col("side") == "t", F.col("user_id"))).alias("t_n"),
-        F.min(F.when(F.col("side") == "t", F.col("user_id"))).alias("t_min"),
-        F.count_distinct(F.when(F.col("side") == "c", F.col("user_id"))).alias("c_n"),
-        F.min(F.when(F.col("side") == "c", F.col("user_id"))).alias("c_min"),
-    )
-    valid = stats.where(
-        (F.col("t_n") >= 1) & (F.col("c_n") >= 1) & ~((F.col("t_n") == 1) & (F.col("c_n") == 1) & (F.col("t_min") == F.col("c_min")))
-    ).select("hub")
-    return edges.join(valid, "hub", "left_semi")
+    # a hub with one account on each side, the same one, holds no match; copies of a link change nothing
+    on = lambda side: F.when(F.col("side") == side, F.col("user_id"))
+    stats = edges.groupBy("hub").agg(*[f(on(side)).alias(f"{side}_{n}") for side in "tc" for n, f in (("min", F.min), ("max", F.max))])
+    alone = (F.col("t_min") == F.col("t_max")) & (F.col("c_min") == F.col("c_max")) & (F.col("t_min") == F.col("c_min"))
+    valid = stats.where(F.col("t_min").isNotNull() & F.col("c_min").isNotNull() & ~alone)
+    return edges.join(valid.select("hub", F.least("t_min", "c_min").alias("low")), "hub")
 
 
 def _group_links(prep: DataFrame, matched: DataFrame) -> list[DataFrame]:
@@ -115,10 +112,12 @@ def duplicate_account_clusters(accounts: DataFrame, threshold=DEFAULT_THRESHOLD)
     ``cluster_id`` is the smallest user id in the connected component and
     ``cluster_size`` the number of accounts in it.
     """
-    links = materialize(match_hub_edges(accounts, threshold).select("user_id", "hub").distinct())
-    lowest = links.groupBy("hub").agg(F.min("user_id").alias("low"))
-    linked = connected_components(links.join(lowest, "hub"), "user_id", "low")
-    labels = linked.select(F.col("node").alias("user_id"), F.col("component").alias("label"))
+    edges = match_hub_edges(accounts, threshold)
+    links = materialize(edges.groupBy("user_id").agg(F.min("low").alias("low"), F.collect_set("low").alias("lows")))
+    # an account joins the smallest accounts of its hubs; only these need closing
+    joined = links.where(F.size("lows") > 1).select("low", F.explode("lows").alias("other")).distinct()
+    closed = connected_components(joined, "low", "other").withColumnRenamed("node", "low")
+    labels = materialize(links.select("user_id", "low").join(closed, "low", "left").select("user_id", F.coalesce("component", "low").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "user_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")

@@ -133,3 +133,11 @@ def test_targets_with_equal_keys_and_names_share_a_lookup(spark, monkeypatch):
     found = {n: [row["user_id"] for row in sorted(rows, key=lambda row: row["rank"]) if row["target_id"] == n] for n in (1, 2, 20)}
     assert found == {1: [2, 3], 2: [1, 3], 20: [1, 2]}
     assert asked == [1]
+
+
+def test_accounts_in_one_hub_need_no_closing(spark, monkeypatch):
+    links, close = [], clusters.connected_components
+    monkeypatch.setattr(clusters, "connected_components", lambda df, left, right: links.append(df.where(f"{left} != {right}").count()) or close(df, left, right))
+    rows = clusters.duplicate_account_clusters(alike(spark, 20, "a@x.id", "Ani")).collect()
+    assert sorted(map(tuple, rows)) == [(n, 1, 20) for n in range(1, 21)]
+    assert links == [0]
